@@ -133,8 +133,8 @@ def threshold_sweep(scored: DataFrame, score_col: str = "risk_score", label_col:
     s = F.col(score_col).cast("double")
     arr = F.array(*[F.lit(float(t)) for t in grid])
     guess = F.least(F.greatest(F.floor(s * 100).cast("int") - 1, F.lit(-1)), F.lit(last))
-    down = F.when(s < F.try_element_at(arr, guess + 1), guess - 1).otherwise(guess)
-    idx = F.when((down < last) & (s >= F.try_element_at(arr, down + 2)), down + 1).otherwise(down)
+    down = F.when(s < F.get(arr, guess), guess - 1).otherwise(guess)
+    idx = F.when(s >= F.get(arr, down + 1), down + 1).otherwise(down)
     cells = scored.groupBy(F.coalesce(idx, F.lit(-1)).alias("i")).agg(
         F.count_if(F.col(label_col) == 1).alias("p"), F.count_if(F.col(label_col) != 1).alias("n")
     )

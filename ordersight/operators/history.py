@@ -182,6 +182,7 @@ def asof_seller_rate(
     gives the mean rate over all history rows. ``lag_days`` moves history
     later, keeping reviews written later on the purchase day out of reach.
     """
+    history = history.persist()
     mean_rate = history.agg(F.avg("seller_recent_defect_rate").alias("m")).first()["m"]
     hist = history.select(
         "seller_id",

@@ -38,6 +38,26 @@ def assemble(df: DataFrame, inputs: list[str], out: str = "features") -> DataFra
     )
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def compact_for_fitting(df: DataFrame, width: int) -> DataFrame:
+    """Cache a training frame in as few partitions as its size needs.
+
+    Iterative fits (L-BFGS, boosting rounds, k-means steps) run one Spark job
+    per iteration, so task count, not data, dominates small fits. Partitions
+    are sized to about 128 MB of dense features each, so a large table still
+    spreads over the cluster.
+    """
+    rows = df.count()
+    parts = max(1, math.ceil(rows * 8 * (width + 4) / TARGET_PARTITION_BYTES))
+    current = df.rdd.getNumPartitions()
+    shaped = df.coalesce(parts) if parts < current else df
+    out = shaped.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def with_class_weights(df: DataFrame, label_col: str = "target", out: str = "weight") -> DataFrame:
     """Balanced weights n / (2 n_class), computed on ``df`` itself."""
     row = df.agg(F.count("*").alias("n"), F.sum(label_col).alias("p")).first()
@@ -112,9 +132,13 @@ def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"
 
 def fit_classifier(train: DataFrame, spec: ModelSpec, label_col: str = "target"):
     """Fit ``spec`` on rows holding ``features`` and the label, with fresh class weights."""
-    weighted = with_class_weights(train, label_col)
-    wsum = weighted.agg(F.sum("weight")).first()[0] or 1.0
-    return make_estimator(spec, wsum, label_col).fit(weighted)
+    width = len(train.select("features").first()["features"]) if train.take(1) else 1
+    weighted = compact_for_fitting(with_class_weights(train, label_col), width)
+    try:
+        wsum = weighted.agg(F.sum("weight")).first()[0] or 1.0
+        return make_estimator(spec, wsum, label_col).fit(weighted)
+    finally:
+        weighted.unpersist()
 
 
 def positive_probability(model, df: DataFrame, out: str = "score") -> DataFrame:

@@ -9,8 +9,10 @@ the network), then keeps only the bin holding rank k. The range shrinks by
 about ``bins`` each pass and strictly every pass, so a handful of passes reach
 a single value. The driver only sees the small per-pass bin table.
 
-Grouped percentiles over many groups (routes, sellers) use Spark's own
-``percentile`` aggregate, whose buffer holds the distinct values of one group.
+The search is chosen by size: when every key holds at most
+``SMALL_INPUT_ROWS`` values, Spark's exact ``percentile`` aggregate (whose
+buffer is bounded by that count) answers in one pass; larger inputs take the
+narrowing search, whose memory does not grow with the data.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BINS = 1024
 
+# Largest per-key value count answered with one exact ``percentile`` aggregate.
+SMALL_INPUT_ROWS = 2_000_000
+
 
 def _interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
     h = (n - 1) * p
@@ -122,6 +127,15 @@ def exact_percentiles(
         r["col"]: r["n"]
         for r in long.groupBy("col").agg(F.count(F.when(~F.isnan("v"), F.col("v"))).alias("n")).collect()
     }
+    if counts and max(counts.values()) <= SMALL_INPUT_ROWS:
+        row = df.agg(
+            *[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"p{i}") for i, c in enumerate(columns)]
+        ).first()
+        return {
+            (c, p): (None if counts.get(c, 0) == 0 or row[f"p{i}"] is None else float(row[f"p{i}"][j]))
+            for i, c in enumerate(columns)
+            for j, p in enumerate(probs)
+        }
     targets: dict[object, list[int]] = {}
     plan: dict[tuple[str, float], tuple[int, int, float]] = {}
     for c in columns:
@@ -150,8 +164,19 @@ def exact_percentile(df: DataFrame, column: str, p: float, bins: int | None = No
 
 
 def kth_smallest(df: DataFrame, column: str, k: int, bins: int | None = None) -> float | None:
-    """Exact 0-based k-th smallest non-null value of one numeric column."""
-    keyed = df.select(F.lit(0).alias("key"), F.col(column).alias("v"))
+    """Exact 0-based k-th smallest non-null value of one numeric column.
+
+    Small inputs are sorted (a range-partitioned sort) and read at offset k;
+    large ones use the narrowing search.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = values.count()
+    if k >= n:
+        return None
+    if n <= SMALL_INPUT_ROWS:
+        row = values.orderBy("v").offset(k).limit(1).first()
+        return None if row is None else row["v"]
+    keyed = values.select(F.lit(0).alias("key"), "v")
     return order_statistics(keyed, "key", "v", {0: [k]}, bins=bins).get((0, k))
 
 
@@ -172,6 +197,9 @@ def grouped_exact_percentiles(
     )
     valid = keyed.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     groups = valid.groupBy("_g", *group_cols).agg(F.count("*").alias("_n")).collect()
+    if not groups or max(g["_n"] for g in groups) <= SMALL_INPUT_ROWS:
+        agg = valid.groupBy(*group_cols).agg(F.percentile("_v", list(probs)).alias("_p"))
+        return agg.select(*group_cols, *[F.col("_p")[i].alias(f"p_{i}") for i in range(len(probs))])
     targets: dict[object, list[int]] = {}
     plans = {}
     for g in groups:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.features import calendar_columns, pricing_columns
 from ordersight.operators import geo, history, splits
 from ordersight.plans.common import parsed_reviews, population
+from ordersight.session import work_dir
 from ordersight.sources.tables import load_tables
 
 # The engineered order features a model may use, in their fixed order.
@@ -95,13 +96,16 @@ def engineer_features(
     )
     pop = pop.select("*", *[c.alias(n) for n, c in cal.items()], *[c.alias(n) for n, c in price.items()])
     pop = history.seller_recent_defect_rate(pop, parsed_reviews(spark, data_dir), t["order_items"], window_days)
-    pop = pop.persist()
+    # Cut the long join-and-window lineage once: later fits run many small jobs on these rows.
+    work_dir(spark)
+    pop = pop.checkpoint(eager=True)
     split = splits.temporal_split(pop, test_size=test_size)
     train = split.where(F.col("split") == "train")
     seller_lookup = history.fit_seller_history(train).persist()
     route_lookup = history.fit_route_stats(train).persist()
     table = history.apply_route_stats(history.apply_seller_history(split, seller_lookup), route_lookup)
-    return TrainingFeatures(table.select(*TRAINING_FEATURE_COLUMNS), seller_lookup, route_lookup)
+    table = table.select(*TRAINING_FEATURE_COLUMNS).checkpoint(eager=True)
+    return TrainingFeatures(table, seller_lookup, route_lookup)
 
 
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:

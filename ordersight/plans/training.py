@@ -122,13 +122,13 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10, save: boo
     table = feats.table.persist()
     train_rows = table.where(F.col("split") == "train")
     prep = prepare.fit_preparation(train_rows, prepare.PREDICTIVE)
-    prepared = prepare_rows(table, prep).persist()
+    prepared = prepare_rows(table, prep).checkpoint(eager=True)
     inputs = prepare.model_inputs(prepared.columns, prep, SCORING_INPUT)
     cluster_inputs = prepare.model_inputs(prepared.columns, prep, segments.CLUSTER_FEATURES)
     train_prep = prepared.where(F.col("split") == "train")
     km, mapping = fit_segments(train_prep, cluster_inputs, kmeans_starts)
 
-    seg_all = segments.cluster_flags(segments.assign_segments(km, mapping, prepared, cluster_inputs)).persist()
+    seg_all = segments.cluster_flags(segments.assign_segments(km, mapping, prepared, cluster_inputs)).checkpoint(eager=True)
     all_features = inputs + CLUSTER_FLAGS
     train_seg = seg_all.where(F.col("split") == "train")
     positioned = with_position(train_seg, TRAIN_ORDER).persist()

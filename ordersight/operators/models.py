@@ -168,19 +168,30 @@ def fold_metrics(scored: DataFrame, score_col: str = "score", label_col: str = "
     }
 
 
-def time_series_cv(positioned: DataFrame, spec: ModelSpec, k: int = 5, label_col: str = "target") -> list[dict]:
-    """Fit and score each of k expanding folds; ``positioned`` has a 0-based ``position``."""
+def time_series_cv(
+    positioned: DataFrame, spec: ModelSpec, k: int = 5, label_col: str = "target", parallelism: int = 4
+) -> list[dict]:
+    """Fit and score each of k expanding folds; ``positioned`` has a 0-based ``position``.
+
+    Folds are independent, so up to ``parallelism`` of them are fitted as
+    concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     n = positioned.count()
-    out = []
-    for fold, first, last in fold_bounds(n, k):
+
+    def run(bounds):
+        fold, first, last = bounds
         train = positioned.where(F.col("position") < first)
         valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
         model = fit_classifier(train, spec, label_col)
         scored = positive_probability(model, valid)
         m = fold_metrics(scored, "score", label_col)
         m.update(fold=fold, train_rows=first, validation_rows=last - first + 1)
-        out.append(m)
-    return out
+        return m
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        return list(pool.map(run, fold_bounds(n, k)))
 
 
 def cv_summary_rows(folds: list[dict]) -> list[tuple]:
@@ -269,13 +280,21 @@ def tune_boosted_trees(
             )
             valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
             model = fit_classifier(train, spec)
-            a = metrics.roc_auc(positive_probability(model, valid)).first()["auc"]
+            a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
             if a is not None:
                 aucs.append(a)
         trials.append(dict(trial=i, **params, mean_auc=sum(aucs) / len(aucs) if aucs else None, spec=spec))
     return trials
 
 
+def refit_with_holdout(positioned: DataFrame, spec: ModelSpec, fraction: float = 0.15):
+    """Fit ``spec`` on all positioned rows; early stopping (if on) watches the latest ``fraction`` of them."""
+    n = positioned.count()
+    cut = n - int(math.floor(fraction * n))
+    rows = positioned.withColumn("is_validation", F.col("position") >= cut)
+    return fit_classifier(rows, spec)
+
+
 def fit_isotonic(valid_scored: DataFrame, margin_col: str = "margin", label_col: str = "target"):
     """Non-decreasing map from margin to probability, fitted on validation rows."""
     return IsotonicRegression(isotonic=True, featuresCol=margin_col, labelCol=label_col, predictionCol="calibrated").fit(

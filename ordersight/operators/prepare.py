@@ -351,11 +351,12 @@ def fit_preparation(train: DataFrame, preset: Preset = PREDICTIVE) -> Preparatio
     return prep
 
 
-def apply_preparation(df: DataFrame, prep: Preparation, drop_text: bool = False) -> DataFrame:
+def apply_preparation(df: DataFrame, prep: Preparation, drop_text: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replay the learned values on any rows: one projection, no shuffle.
 
     Columns outside the preset pass through; the dropped columns go; leftover
-    nulls become 0. With ``drop_text`` every remaining text column is removed.
+    nulls become 0. With ``drop_text`` every remaining text column is removed
+    except those named in ``keep`` (row ids, split labels).
     """
     out = apply_impute(df, prep.fill)
     out = apply_cap(out, prep.cap)
@@ -364,7 +365,7 @@ def apply_preparation(df: DataFrame, prep: Preparation, drop_text: bool = False)
     out = apply_scale(out, prep.scale)
     out = apply_codes(out, prep.codes)
     if drop_text:
-        out = out.drop(*[f.name for f in out.schema.fields if f.dataType.simpleString() == "string"])
+        out = out.drop(*[f.name for f in out.schema.fields if f.dataType.simpleString() == "string" and f.name not in keep])
     out = fill_remaining(out)
     return out.toDF(*[clean_name(c) for c in out.columns])
 

@@ -74,14 +74,25 @@ class TrainingFeatures:
     route_lookup: DataFrame
 
 
+DIAGNOSTIC_FACTS = [
+    "di_delay_days",
+    "di_approval_days",
+    "di_carrier_handover_days",
+    "di_review_length",
+    "int_delay_x_price",
+    "int_freight_per_km",
+]
+
+
 def engineer_features(
-    spark: SparkSession, data_dir: str, test_size: float = 0.2, window_days: int = 60
+    spark: SparkSession, data_dir: str, test_size: float = 0.2, window_days: int = 60, with_diagnostics: bool = False
 ) -> TrainingFeatures:
     """Delivered, reviewed orders -> predictive features, split by purchase time.
 
     Adds calendar parts, distance, pricing features, the target and the
     point-in-time seller defect rate; splits with the given test share; fits
     seller and route history on train rows and applies both to every row.
+    With ``with_diagnostics`` the after-the-fact delivery facts are kept too.
     """
     t = load_tables(spark, data_dir, ["geolocation", "order_items"])
     pop = population(spark, data_dir)
@@ -96,6 +107,10 @@ def engineer_features(
     )
     pop = pop.select("*", *[c.alias(n) for n, c in cal.items()], *[c.alias(n) for n, c in price.items()])
     pop = history.seller_recent_defect_rate(pop, parsed_reviews(spark, data_dir), t["order_items"], window_days)
+    if with_diagnostics:
+        from ordersight.plans.orders import diagnostic_columns
+
+        pop = diagnostic_columns(pop)
     # Cut the long join-and-window lineage once: later fits run many small jobs on these rows.
     work_dir(spark)
     pop = pop.checkpoint(eager=True)
@@ -104,7 +119,8 @@ def engineer_features(
     seller_lookup = history.fit_seller_history(train).persist()
     route_lookup = history.fit_route_stats(train).persist()
     table = history.apply_route_stats(history.apply_seller_history(split, seller_lookup), route_lookup)
-    table = table.select(*TRAINING_FEATURE_COLUMNS).checkpoint(eager=True)
+    extra = DIAGNOSTIC_FACTS if with_diagnostics else []
+    table = table.select(*TRAINING_FEATURE_COLUMNS, *extra).checkpoint(eager=True)
     return TrainingFeatures(table, seller_lookup, route_lookup)
 
 

@@ -5,9 +5,10 @@ review row, to a one-row-per-order rollup of the lines, to the customer, to the
 order's first seller and first product, and to the category translation.
 Orders, reviews and the line rollup all join on ``order_id``, so Spark hashes
 each side once and the two joins share one partitioning. The category list is
-small and broadcast behind a size check; customers, sellers and products are
-joined by key and left to AQE, which splits partitions of a hot seller or
-product instead of sending them to one task.
+small and broadcast behind a size check, and so are sellers and products
+while their estimated size stays under the bound; beyond it they are joined
+by key and AQE splits the partitions of a hot seller or product instead of
+sending them to one task. Customers (one per order) are always joined by key.
 """
 
 from __future__ import annotations
@@ -108,19 +109,23 @@ def order_fact(
         )
     if sellers is not None and "seller_id" in fact.columns:
         fact = fact.join(
-            sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"), "seller_id", how
+            broadcast_if_small(sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")),
+            "seller_id",
+            how,
         )
     if products is not None and "product_id" in fact.columns:
         fact = fact.join(
-            products.select(
-                "product_id",
-                "product_category_name",
-                "product_weight_g",
-                "product_length_cm",
-                "product_height_cm",
-                "product_width_cm",
-                "product_photos_qty",
-                "product_description_lenght",
+            broadcast_if_small(
+                products.select(
+                    "product_id",
+                    "product_category_name",
+                    "product_weight_g",
+                    "product_length_cm",
+                    "product_height_cm",
+                    "product_width_cm",
+                    "product_photos_qty",
+                    "product_description_lenght",
+                )
             ),
             "product_id",
             how,

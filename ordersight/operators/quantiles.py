@@ -185,8 +185,10 @@ def grouped_exact_percentiles(
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value_col`` per group, as columns p_0, p_1, ...
 
-    Meant for a bounded number of groups (such as state-to-state routes): the
-    per-pass table has one row per (group, rank, bin). Groups whose values are
+    Groups of at most ``SMALL_INPUT_ROWS`` values are answered by Spark's exact
+    ``percentile`` in one grouped aggregate (each buffer bounded by that
+    count). Larger groups - at most n / SMALL_INPUT_ROWS of them, so their
+    list is small - go through the narrowing search. Groups whose values are
     all null are left out.
     """
     spark = df.sparkSession
@@ -194,30 +196,37 @@ def grouped_exact_percentiles(
         F.to_json(F.struct(*[F.col(c) for c in group_cols])).alias("_g"),
         *[F.col(c) for c in group_cols],
         F.col(value_col).cast("double").alias("_v"),
+    ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = keyed.groupBy("_g").agg(F.count("*").alias("_n"))
+    big = counts.where(F.col("_n") > SMALL_INPUT_ROWS).collect()
+    small = keyed.join(counts.where(F.col("_n") <= SMALL_INPUT_ROWS).select("_g"), "_g", "left_semi")
+    out = small.groupBy(*group_cols).agg(F.percentile("_v", list(probs)).alias("_p")).select(
+        *group_cols, *[F.col("_p")[i].alias(f"p_{i}") for i in range(len(probs))]
     )
-    valid = keyed.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    groups = valid.groupBy("_g", *group_cols).agg(F.count("*").alias("_n")).collect()
-    if not groups or max(g["_n"] for g in groups) <= SMALL_INPUT_ROWS:
-        agg = valid.groupBy(*group_cols).agg(F.percentile("_v", list(probs)).alias("_p"))
-        return agg.select(*group_cols, *[F.col("_p")[i].alias(f"p_{i}") for i in range(len(probs))])
+    if not big:
+        return out
+    big_keys = spark.createDataFrame([(g["_g"],) for g in big], "_g string")
+    big_values = keyed.join(F.broadcast(big_keys), "_g", "left_semi").persist()
+    labels = {r["_g"]: r for r in big_values.select("_g", *group_cols).dropDuplicates(["_g"]).collect()}
     targets: dict[object, list[int]] = {}
     plans = {}
-    for g in groups:
+    for g in big:
         for p in probs:
             lo, hi, frac = _interpolation_ranks(g["_n"], p)
             plans[(g["_g"], p)] = (lo, hi, frac)
             targets.setdefault(g["_g"], []).extend([lo, hi])
-    stats = order_statistics(valid, "_g", "_v", targets, bins=bins) if targets else {}
+    stats = order_statistics(big_values, "_g", "_v", targets, bins=bins)
+    big_values.unpersist()
     rows = []
-    for g in groups:
+    for key, row in labels.items():
         vals = []
         for p in probs:
-            lo, hi, frac = plans[(g["_g"], p)]
-            a, b = stats[(g["_g"], lo)], stats[(g["_g"], hi)]
+            lo, hi, frac = plans[(key, p)]
+            a, b = stats[(key, lo)], stats[(key, hi)]
             vals.append(a + frac * (b - a) if frac else a)
-        rows.append(tuple(g[c] for c in group_cols) + tuple(vals))
+        rows.append(tuple(row[c] for c in group_cols) + tuple(vals))
     schema = ", ".join(
         [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols]
         + [f"p_{i} double" for i in range(len(probs))]
     )
-    return spark.createDataFrame(rows, schema)
+    return out.unionByName(spark.createDataFrame(rows, schema))

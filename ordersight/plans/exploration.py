@@ -212,10 +212,15 @@ def review_term_frequency(spark: SparkSession, data_dir: str, top_n: int = 100)
         "slice", F.coalesce("word", "token").alias("word")
     )
     counts = words.join(F.broadcast(stops), "word", "left_anti").groupBy("slice", "word").agg(F.count("*").alias("count"))
+    counts = counts.persist()
+    # A distributed top-k per slice; the ranking window then spans at most top_n rows.
+    parts = [
+        counts.where(F.col("slice") == s).orderBy(F.desc("count"), "word").limit(top_n)
+        for s in ("negative", "positive")
+    ]
+    top = parts[0].unionByName(parts[1])
     w = Window.partitionBy("slice").orderBy(F.desc("count"), "word")
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).select(
-        "slice", "rank", "word", "count"
-    )
+    return top.withColumn("rank", F.row_number().over(w)).select("slice", "rank", "word", "count")
 
 
 def explore_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ordersight.functions.features import (
     pricing_columns,
 )
 from ordersight.operators import decisions, geo, history, metrics, relational, splits
-from ordersight.operators.quantiles import exact_percentile
+from ordersight.operators.quantiles import exact_percentile, grouped_exact_percentiles
 from ordersight.operators.ranking import with_position
 from ordersight.plans.common import build_fact, parsed_reviews, population, split_population
 from ordersight.sources.tables import load_tables, parse_review_dates
@@ -214,15 +214,18 @@ def seller_scorecard(spark: SparkSession, data_dir: str, prior_weight: float = 1
     delivered = F.col("order_delivered_customer_date")
     late = F.when(delivered.isNotNull(), (delivered > F.col("order_estimated_delivery_date")).cast("int"))
     days = days_between(F.col("order_purchase_timestamp"), delivered)
+    rows = pop.where(F.col("seller_id").isNotNull()).withColumn("_days", days)
+    medians = grouped_exact_percentiles(rows, ["seller_id"], "_days", [0.5]).select(
+        "seller_id", F.col("p_0").alias("median_delivery_days")
+    )
     return (
-        pop.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
+        rows.groupBy("seller_id")
         .agg(
             F.count("*").alias("orders"),
             F.sum("target").alias("_bad"),
             F.avg(late).alias("late_share"),
-            F.median(days).alias("median_delivery_days"),
         )
+        .join(medians, "seller_id", "left")
         .select(
             "seller_id",
             "orders",

@@ -145,3 +145,21 @@ def cluster_profile(assigned: DataFrame, label_col: str = "target") -> DataFrame
     # The window spans one row per segment.
     share = F.round(F.col("Order_Count") * 100.0 / F.sum("Order_Count").over(Window.partitionBy(F.lit(1))), 1)
     return per.withColumn("Population_Pct", share).orderBy(F.desc("Bad_Review_Rate"), "Cluster")
+
+
+PROFILE_METRICS = ["Avg_Price", "Avg_Freight", "Avg_Distance", "Avg_Weight", "Avg_Desc_Len", "Bad_Review_Rate"]
+
+
+def cluster_profile_scaled(profile: DataFrame) -> DataFrame:
+    """Min-max scale each profile metric across segments (count and share stay as they are).
+
+    A metric equal on every segment scales to null. The windows span one row per segment.
+    """
+    from pyspark.sql import Window
+
+    everything = Window.partitionBy(F.lit(1))
+    cols = {}
+    for m in PROFILE_METRICS:
+        lo, hi = F.min(m).over(everything), F.max(m).over(everything)
+        cols[m] = F.try_divide(F.col(m) - lo, hi - lo)
+    return profile.withColumns(cols)

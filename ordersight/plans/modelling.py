@@ -354,6 +354,11 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_profile(seg.select("cluster", "target", "_raw_all.*"))
 
 
+def cluster_profile_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment profile with each metric min-max scaled across segments."""
+    return segments.cluster_profile_scaled(cluster_profile(spark, data_dir))
+
+
 def prepare_rows_for(run: TrainingRun, table: DataFrame) -> DataFrame:
     raw = F.struct(
         *[F.col(c).alias(c) for c in ["total_price", "total_freight", "distance_km", "product_weight_g", "product_description_lenght"]]

@@ -132,9 +132,9 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_training_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write train and test feature tables and the fitted lookups under ``out_dir``."""
     feats = engineer_features(spark, data_dir)
-    feats.table.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/features")
-    feats.seller_lookup.write.mode("overwrite").parquet(f"{out_dir}/seller_lookup")
-    feats.route_lookup.write.mode("overwrite").parquet(f"{out_dir}/route_lookup")
+    feats.table.write.partitionBy("split").parquet(f"{out_dir}/features")
+    feats.seller_lookup.write.parquet(f"{out_dir}/seller_lookup")
+    feats.route_lookup.write.parquet(f"{out_dir}/route_lookup")
     return spark.read.parquet(f"{out_dir}/features")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ordersight.operators import metrics, models, prepare, segments
 from ordersight.plans.features import SCORING_INPUT, engineer_features
 from ordersight.plans.training import CLUSTER_FLAGS, TrainingRun, load_state, train
-from ordersight.session import state_dir
 
 SPEC_BY_NAME = {
     "logistic": models.LOGISTIC,
@@ -369,7 +368,7 @@ def prepare_rows_for(run: TrainingRun, table: DataFrame) -> DataFrame:
 def model_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test rows with the fitted state and with the state reloaded from disk."""
     run = train(spark, data_dir)
-    reloaded = load_state(spark, state_dir(spark, data_dir, "risk_model"))
+    reloaded = load_state(spark, run.saved_path)
     from ordersight.plans.training import score_prepared
 
     test = run.prepared.where(F.col("split") == "test").drop("cluster", *CLUSTER_FLAGS)
@@ -394,8 +393,8 @@ def model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest written beside the saved model, read back."""
     from ordersight.sources.manifest import read_manifest
 
-    train(spark, data_dir)
-    return read_manifest(spark, state_dir(spark, data_dir, "risk_model") + "/manifest").select(
+    run = train(spark, data_dir)
+    return read_manifest(spark, run.saved_path + "/manifest").select(
         "high_risk",
         "low_risk",
         "all_features",

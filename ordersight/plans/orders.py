@@ -36,7 +36,7 @@ def build_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_order_fact(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the order fact table as Parquet to ``out_dir`` and return it read back."""
-    build_fact(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    build_fact(spark, data_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

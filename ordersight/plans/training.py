@@ -26,7 +26,7 @@ from ordersight.operators import metrics, models, prepare, segments
 from ordersight.operators.quantiles import exact_percentiles
 from ordersight.operators.ranking import with_position
 from ordersight.plans.features import SCORING_INPUT, TrainingFeatures, engineer_features
-from ordersight.session import state_dir
+from ordersight.session import fresh_dir
 
 CLUSTER_FLAGS = [f"Cluster_{i}" for i in range(4)]
 RAW_PROFILE = ["total_price", "distance_km", "freight_ratio"]
@@ -62,6 +62,7 @@ class TrainingRun:
     state: FittedState
     test_scored: DataFrame
     report: dict
+    saved_path: str | None = None
 
 
 def prepare_rows(table: DataFrame, prep: prepare.Preparation) -> DataFrame:
@@ -183,10 +184,11 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10, save: boo
     }
     run = TrainingRun(feats, seg_all, positioned, state, test_scored, report)
     if save:
-        save_state(state, state_dir(spark, data_dir, "risk_model"))
-        test_scored.select("order_id", "risk_score", "cluster", "target").write.mode("overwrite").parquet(
-            state_dir(spark, data_dir, "risk_model") + "/scored_test"
-        )
+        # Each training run saves into its own new folder; nothing earlier is replaced.
+        path = fresh_dir(spark, "risk_model")
+        save_state(state, path)
+        test_scored.select("order_id", "risk_score", "cluster", "target").write.parquet(f"{path}/scored_test")
+        run.saved_path = path
     _RUNS[key] = run
     return run
 
@@ -195,9 +197,9 @@ def save_state(state: FittedState, path: str) -> None:
     """Write every fitted part plus a JSON manifest with the save time."""
     from ordersight.sources.manifest import write_json_record, write_manifest
 
-    state.kmeans.write().overwrite().save(f"{path}/segments")
-    state.classifier.write().overwrite().save(f"{path}/classifier")
-    state.isotonic.write().overwrite().save(f"{path}/calibration")
+    state.kmeans.write().save(f"{path}/segments")
+    state.classifier.write().save(f"{path}/classifier")
+    state.isotonic.write().save(f"{path}/calibration")
     meta = {
         "prep": state.prep.to_json(),
         "inputs": state.inputs,
@@ -233,14 +235,13 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
     )
 
 
-def saved_state(spark: SparkSession, data_dir: str) -> FittedState:
-    """The saved state for ``data_dir``, training it first when none was saved."""
-    path = state_dir(spark, data_dir, "risk_model")
-    try:
-        return load_state(spark, path)
-    except Exception:
-        train(spark, data_dir)
-        return load_state(spark, path)
+def saved_state(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FittedState:
+    """Fitted state read back from disk: from ``model_dir`` when given, else from the
+    latest training run on ``data_dir`` in this session (training one first if needed)."""
+    if model_dir is not None:
+        return load_state(spark, model_dir)
+    run = train(spark, data_dir)
+    return load_state(spark, run.saved_path)
 
 
 def report_json(run: TrainingRun) -> str:

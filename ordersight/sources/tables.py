@@ -137,12 +137,12 @@ def load_marketplace_tables(
             bad = F.col("bad_creation_text") | F.col("bad_answer_text")
             counts = flagged.agg(F.count("*").alias("n"), F.count_if(bad).alias("q")).first()
             clean, quarantine = clean_reviews(df)
-            clean.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-            quarantine.write.mode("overwrite").parquet(f"{out_dir}/review_quarantine")
+            clean.write.parquet(f"{out_dir}/{name}")
+            quarantine.write.parquet(f"{out_dir}/review_quarantine")
             flagged.unpersist()
             n, q = counts["n"], counts["q"]
         else:
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df.write.parquet(f"{out_dir}/{name}")
             n = spark.read.parquet(f"{out_dir}/{name}").count()
             q = 0
         stats.append((name, int(n), int(n) - int(q), int(q)))

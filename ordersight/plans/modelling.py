@@ -211,10 +211,17 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, k: int =
     run = train(spark, data_dir)
     fit_rows, _, _ = _fit_rows(run)
     fit_rows = models.persist(fit_rows)
-    trials = []
-    for i, (c, pen) in enumerate(models.draw_logistic_trials(n_iter)):
-        spec = models.ModelSpec("logistic", c_value=c, penalty=pen)
-        trials.append((i, c, pen, models.mean_cv_auc(fit_rows, spec, k)))
+    from concurrent.futures import ThreadPoolExecutor
+
+    draws = list(enumerate(models.draw_logistic_trials(n_iter)))
+
+    def score(trial):
+        i, (c, pen) = trial
+        return (i, c, pen, models.mean_cv_auc(fit_rows, models.ModelSpec("logistic", c_value=c, penalty=pen), k))
+
+    # Trials are independent; a few run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        trials = list(pool.map(score, draws))
     best = max(trials, key=lambda t: (t[3] if t[3] is not None else float("-inf"), -t[0]))
     models.fit_classifier(fit_rows, models.ModelSpec("logistic", c_value=best[1], penalty=best[2]))
     rows = [(t[0], float(t[1]), t[2], t[3], t[0] == best[0]) for t in trials]

@@ -83,7 +83,7 @@ DIAGNOSTIC = Preset(DIAGNOSTIC_SKEWED, DIAGNOSTIC_NORMAL, [])
 
 @dataclass
 class Preparation:
-    """Learned preparation values; small enough to keep on the driver and save as JSON."""
+    """Learned preparation values; small enough to keep on Spark's driver and save as JSON."""
 
     skewed: list[str]
     normal: list[str]

@@ -7,7 +7,7 @@ each pass counts the rows that fall in each of ``bins`` equal-width bins over
 the current value range (a partial aggregate, so only bins x keys rows cross
 the network), then keeps only the bin holding rank k. The range shrinks by
 about ``bins`` each pass and strictly every pass, so a handful of passes reach
-a single value. The driver only sees the small per-pass bin table.
+a single value. Spark's driver only sees the small per-pass bin table.
 
 The search is chosen by size: when every key holds at most
 ``SMALL_INPUT_ROWS`` values, Spark's exact ``percentile`` aggregate (whose

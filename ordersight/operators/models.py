@@ -241,6 +241,42 @@ def draw_boosting_trials(n_trials: int = 30, seed: int = SEED) -> list[dict]:
     return out
 
 
+class DeadlineExceeded(Exception):
+    """A fit was cancelled because the search ran out of time."""
+
+
+def fit_before(train: DataFrame, spec: ModelSpec, deadline: float | None, label_col: str = "target"):
+    """Fit ``spec``, cancelling its Spark jobs if ``deadline`` (a monotonic time) passes first."""
+    if deadline is None:
+        return fit_classifier(train, spec, label_col)
+    import threading
+    import uuid
+
+    sc = train.sparkSession.sparkContext
+    group = f"fit-{uuid.uuid4().hex}"
+    result: dict = {}
+
+    def work():
+        sc.setJobGroup(group, "time-limited model fit", interruptOnCancel=True)
+        try:
+            result["model"] = fit_classifier(train, spec, label_col)
+        except Exception as err:
+            result["error"] = err
+
+    worker = threading.Thread(target=work, daemon=True)
+    worker.start()
+    worker.join(max(0.0, deadline - time.monotonic()))
+    if worker.is_alive():
+        sc.cancelJobGroup(group)
+        worker.join()
+        raise DeadlineExceeded()
+    if "error" in result:
+        if time.monotonic() >= deadline:
+            raise DeadlineExceeded() from result["error"]
+        raise result["error"]
+    return result["model"]
+
+
 def tune_boosted_trees(
     positioned: DataFrame,
     n_trials: int = 30,
@@ -248,17 +284,23 @@ def tune_boosted_trees(
     k: int = 3,
     max_rounds: int = 1000,
     seed: int = SEED,
+    validation_tol: float = 1e-3,
 ) -> list[dict]:
-    """Seeded search over boosting settings, stopping after ``n_trials`` or ``time_limit_s``.
+    """Seeded search over boosting settings within ``n_trials`` trials and ``time_limit_s`` seconds.
 
     Each trial's score is the mean AUC over k expanding folds; each fold's
-    boosting watches the fold's latest 15% of training rows and stops when
-    the validation loss stops improving.
+    boosting watches the fold's latest 15% of training rows and stops once a
+    round improves the validation loss by less than ``validation_tol``
+    (relative). The time limit is enforced inside a trial too: once a first
+    trial has finished, a fit still running at the deadline is cancelled and
+    its trial dropped.
     """
     start = time.monotonic()
+    deadline_at = start + time_limit_s
+    n = positioned.count()
     trials = []
     for i, params in enumerate(draw_boosting_trials(n_trials, seed)):
-        if time.monotonic() - start > time_limit_s:
+        if trials and time.monotonic() > deadline_at:
             break
         spec = ModelSpec(
             "boosted_trees",
@@ -269,20 +311,22 @@ def tune_boosted_trees(
             colsample=params["colsample"],
             min_leaf=params["min_leaf"],
             early_stopping=True,
+            validation_tol=validation_tol,
             seed=seed,
         )
-        n = positioned.count()
+        deadline = deadline_at if trials else None
         aucs = []
-        for _, first, last in fold_bounds(n, k):
-            cut = first - int(math.floor(0.15 * first))
-            train = positioned.where(F.col("position") < first).withColumn(
-                "is_validation", F.col("position") >= cut
-            )
-            valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
-            model = fit_classifier(train, spec)
-            a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
-            if a is not None:
-                aucs.append(a)
+        try:
+            for _, first, last in fold_bounds(n, k):
+                cut = first - int(math.floor(0.15 * first))
+                train = positioned.where(F.col("position") < first).withColumn("is_validation", F.col("position") >= cut)
+                valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
+                model = fit_before(train, spec, deadline)
+                a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
+                if a is not None:
+                    aucs.append(a)
+        except DeadlineExceeded:
+            break
         trials.append(dict(trial=i, **params, mean_auc=sum(aucs) / len(aucs) if aucs else None, spec=spec))
     return trials
 

@@ -199,13 +199,14 @@ def grouped_exact_percentiles(
     ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = keyed.groupBy("_g").agg(F.count("*").alias("_n"))
     big = counts.where(F.col("_n") > SMALL_INPUT_ROWS).collect()
-    small = keyed.join(counts.where(F.col("_n") <= SMALL_INPUT_ROWS).select("_g"), "_g", "left_semi")
+    big_keys = spark.createDataFrame([(g["_g"],) for g in big], "_g string")
+    # The few large groups are cut out with a broadcast anti-join, so values are never shuffled by group here.
+    small = keyed.join(F.broadcast(big_keys), "_g", "left_anti") if big else keyed
     out = small.groupBy(*group_cols).agg(F.percentile("_v", list(probs)).alias("_p")).select(
         *group_cols, *[F.col("_p")[i].alias(f"p_{i}") for i in range(len(probs))]
     )
     if not big:
         return out
-    big_keys = spark.createDataFrame([(g["_g"],) for g in big], "_g string")
     big_values = keyed.join(F.broadcast(big_keys), "_g", "left_semi").persist()
     labels = {r["_g"]: r for r in big_values.select("_g", *group_cols).dropDuplicates(["_g"]).collect()}
     targets: dict[object, list[int]] = {}

@@ -2,8 +2,8 @@
 
 Each ``<job>.sql`` file computes the same result as the job of that name over
 the raw tables registered as views under their table names. A file whose first
-line is ``-- include: <name>`` is prefixed with the shared common table
-expressions in ``<name>.sql``. The tests run these statements in DuckDB and
+line is ``-- include: <name>, ...`` is prefixed with the shared common table
+expressions of those files, in order. The tests run these statements in DuckDB and
 compare them with the Spark jobs.
 """
 
@@ -19,7 +19,8 @@ def load_sql(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     first, _, rest = text.partition("\n")
     if first.startswith("-- include:"):
-        shared = (_HERE / f"{first.split(':', 1)[1].strip()}.sql").read_text().strip()
+        names = [n.strip() for n in first.split(":", 1)[1].split(",")]
+        shared = ",\n".join((_HERE / f"{n}.sql").read_text().strip() for n in names)
         return f"WITH {shared}\n{rest}"
     return text
 

@@ -284,16 +284,17 @@ def tune_boosted_trees(
     k: int = 3,
     max_rounds: int = 1000,
     seed: int = SEED,
-    validation_tol: float = 1e-3,
+    validation_tol: float = 0.01,
 ) -> list[dict]:
     """Seeded search over boosting settings within ``n_trials`` trials and ``time_limit_s`` seconds.
 
     Each trial's score is the mean AUC over k expanding folds; each fold's
     boosting watches the fold's latest 15% of training rows and stops once a
     round improves the validation loss by less than ``validation_tol``
-    (relative). The time limit is enforced inside a trial too: once a first
-    trial has finished, a fit still running at the deadline is cancelled and
-    its trial dropped.
+    (relative; MLlib's own default). The time limit is enforced inside a
+    trial too: a fit still running at the deadline is cancelled; a later
+    trial cut short is dropped, while a first trial cut short is kept with
+    the folds it finished, so the search always reports a trial.
     """
     start = time.monotonic()
     deadline_at = start + time_limit_s
@@ -314,20 +315,24 @@ def tune_boosted_trees(
             validation_tol=validation_tol,
             seed=seed,
         )
-        deadline = deadline_at if trials else None
         aucs = []
+        cut_short = False
         try:
             for _, first, last in fold_bounds(n, k):
                 cut = first - int(math.floor(0.15 * first))
                 train = positioned.where(F.col("position") < first).withColumn("is_validation", F.col("position") >= cut)
                 valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
-                model = fit_before(train, spec, deadline)
+                model = fit_before(train, spec, deadline_at)
                 a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
                 if a is not None:
                     aucs.append(a)
         except DeadlineExceeded:
+            cut_short = True
+        if cut_short and trials:
             break
         trials.append(dict(trial=i, **params, mean_auc=sum(aucs) / len(aucs) if aucs else None, spec=spec))
+        if cut_short:
+            break
     return trials
 
 

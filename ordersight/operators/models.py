@@ -122,6 +122,10 @@ def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"
             featureSubsetStrategy=str(spec.colsample) if spec.colsample < 1.0 else "all",
             minInstancesPerNode=spec.min_leaf,
             seed=spec.seed,
+            # Per-round jobs dominate small fits; checkpoint the running predictions less often
+            # and keep node ids cached so deep trees do not resend the forest every level.
+            checkpointInterval=50,
+            cacheNodeIds=True,
             **common,
         )
         if spec.early_stopping:

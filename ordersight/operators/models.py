@@ -288,14 +288,15 @@ def tune_boosted_trees(
     k: int = 3,
     max_rounds: int = 1000,
     seed: int = SEED,
-    validation_tol: float = 0.01,
+    validation_tol: float = 1e-4,
 ) -> list[dict]:
     """Seeded search over boosting settings within ``n_trials`` trials and ``time_limit_s`` seconds.
 
     Each trial's score is the mean AUC over k expanding folds; each fold's
     boosting watches the fold's latest 15% of training rows and stops once a
     round improves the validation loss by less than ``validation_tol``
-    (relative; MLlib's own default). The time limit is enforced inside a
+    (relative). Each trial records the mean number of rounds its folds kept,
+    so the best trial can be refitted for that many rounds. The time limit is enforced inside a
     trial too: a fit still running at the deadline is cancelled; a later
     trial cut short is dropped, while a first trial cut short is kept with
     the folds it finished, so the search always reports a trial.
@@ -319,7 +320,7 @@ def tune_boosted_trees(
             validation_tol=validation_tol,
             seed=seed,
         )
-        aucs = []
+        aucs, rounds = [], []
         cut_short = False
         try:
             for _, first, last in fold_bounds(n, k):
@@ -327,6 +328,7 @@ def tune_boosted_trees(
                 train = positioned.where(F.col("position") < first).withColumn("is_validation", F.col("position") >= cut)
                 valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
                 model = fit_before(train, spec, deadline_at)
+                rounds.append(model.getNumTrees)
                 a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
                 if a is not None:
                     aucs.append(a)
@@ -334,12 +336,27 @@ def tune_boosted_trees(
             cut_short = True
         if cut_short and trials:
             break
-        trials.append(dict(trial=i, **params, mean_auc=sum(aucs) / len(aucs) if aucs else None, spec=spec))
+        trials.append(
+            dict(
+                trial=i,
+                **params,
+                mean_auc=sum(aucs) / len(aucs) if aucs else None,
+                rounds=max(1, round(sum(rounds) / len(rounds))) if rounds else 1,
+                spec=spec,
+            )
+        )
         if cut_short:
             break
     return trials
 
 
+def refit_trial(rows: DataFrame, trial: dict):
+    """Refit a search trial's settings on all ``rows`` for the rounds its folds kept (no early stopping)."""
+    from dataclasses import replace
+
+    return fit_classifier(rows, replace(trial["spec"], max_iter=trial["rounds"], early_stopping=False))
+
+
 def refit_with_holdout(positioned: DataFrame, spec: ModelSpec, fraction: float = 0.15):
     """Fit ``spec`` on all positioned rows; early stopping (if on) watches the latest ``fraction`` of them."""
     n = positioned.count()

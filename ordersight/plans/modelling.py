@@ -235,7 +235,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 30, t
     fit_rows = models.persist(fit_rows)
     trials = models.tune_boosted_trees(fit_rows, n_trials, time_limit_s)
     best = max(trials, key=lambda t: (t["mean_auc"] if t["mean_auc"] is not None else float("-inf"), -t["trial"]))
-    models.refit_with_holdout(fit_rows, best["spec"])
+    models.refit_trial(fit_rows, best)
     rows = [
         (
             t["trial"],

@@ -1,10 +1,10 @@
 """Seller and route history: fitted lookups and point-in-time seller features.
 
 Fits run on training rows only and return small lookup frames; applying one is
-a left join plus fallbacks. The daily review history, its trailing window and
-the as-of lookup are all partitioned by seller. A busy seller's rows are first
-reduced to one row per day (partial aggregation), so the window and as-of
-steps see at most one row per seller-day, not one per review.
+a left join plus fallbacks. Reviews are first reduced to one row per seller
+and day (partial aggregation), so the trailing window - partitioned by seller -
+sees at most one row per seller-day, not one per review, and the as-of lookup
+is an equi-join on (seller, day) that AQE can split for a hot seller.
 """
 
 from __future__ import annotations

@@ -357,14 +357,6 @@ def refit_trial(rows: DataFrame, trial: dict):
     return fit_classifier(rows, replace(trial["spec"], max_iter=trial["rounds"], early_stopping=False))
 
 
-def refit_with_holdout(positioned: DataFrame, spec: ModelSpec, fraction: float = 0.15):
-    """Fit ``spec`` on all positioned rows; early stopping (if on) watches the latest ``fraction`` of them."""
-    n = positioned.count()
-    cut = n - int(math.floor(fraction * n))
-    rows = positioned.withColumn("is_validation", F.col("position") >= cut)
-    return fit_classifier(rows, spec)
-
-
 def fit_isotonic(valid_scored: DataFrame, margin_col: str = "margin", label_col: str = "target"):
     """Non-decreasing map from margin to probability, fitted on validation rows."""
     return IsotonicRegression(isotonic=True, featuresCol=margin_col, labelCol=label_col, predictionCol="calibrated").fit(

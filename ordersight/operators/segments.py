@@ -49,38 +49,6 @@ def elbow(points: DataFrame, ks: range = range(2, 10), starts: int = 10, seed: i
     return [(k, float(fit_kmeans(points, k, starts, seed).summary.trainingCost)) for k in ks]
 
 
-def segment_order(model: KMeansModel, points: DataFrame, raw: DataFrame, key: str = "_row") -> dict[int, int]:
-    """Renumber k = 4 segments by their raw profile.
-
-    Highest mean raw total_price -> 2; of the rest, lowest mean raw
-    distance_km -> 3; then highest mean raw freight_ratio -> 1; the last -> 0.
-    ``raw`` holds the unprepared columns, joined to ``points`` on ``key``.
-    """
-    assigned = model.transform(points).select(key, "cluster")
-    prof = (
-        assigned.join(raw, key)
-        .groupBy("cluster")
-        .agg(F.avg("total_price").alias("p"), F.avg("distance_km").alias("d"), F.avg("freight_ratio").alias("f"))
-        .collect()
-    )
-    stats = {r["cluster"]: r for r in prof}
-    left = sorted(stats)
-    mapping: dict[int, int] = {}
-    if len(left) != 4:
-        return {c: c for c in range(model.getK())}
-    vip = max(left, key=lambda c: (stats[c]["p"] or float("-inf")))
-    mapping[vip] = 2
-    left.remove(vip)
-    local = min(left, key=lambda c: (stats[c]["d"] if stats[c]["d"] is not None else float("inf")))
-    mapping[local] = 3
-    left.remove(local)
-    freight = max(left, key=lambda c: (stats[c]["f"] or float("-inf")))
-    mapping[freight] = 1
-    left.remove(freight)
-    mapping[left[0]] = 0
-    return mapping
-
-
 def relabel(cluster: F.Column, mapping: dict[int, int]) -> F.Column:
     out = F.lit(None).cast("int")
     for src, dst in mapping.items():

@@ -135,7 +135,7 @@ def write_training_features(spark: SparkSession, data_dir: str, out_dir: str) ->
     feats.table.write.partitionBy("split").parquet(f"{out_dir}/features")
     feats.seller_lookup.write.parquet(f"{out_dir}/seller_lookup")
     feats.route_lookup.write.parquet(f"{out_dir}/route_lookup")
-    return spark.read.parquet(f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features").select(*feats.table.columns)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ a DataFrame; nothing is collected except small fitted values (a mean, a cut).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from ordersight.operators.ranking import with_position
 from ordersight.plans.common import build_fact, parsed_reviews, population, split_population
 from ordersight.sources.tables import load_tables, parse_review_dates
 
+log = logging.getLogger(__name__)
+
 
 def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order id of the lines: count, first product and seller, totals."""
@@ -52,10 +56,15 @@ def filter_by_conditions(spark: SparkSession, data_dir: str, conditions: dict |
     """Fact rows that meet every condition on a known column (default: delivered orders).
 
     The default also asks for credit-card payments, a column the fact table
-    lacks, which is ignored.
+    lacks, which is ignored. The number of rows removed is logged (one small
+    aggregate over the fact table).
     """
     conds = conditions or {"order_status": ["delivered"], "payment_type": ["credit_card"]}
-    kept, _ = relational.filter_by_conditions(build_fact(spark, data_dir), conds)
+    fact = build_fact(spark, data_dir)
+    kept, ignored = relational.filter_by_conditions(fact, conds)
+    _, report = relational.filter_with_report(fact, conds)
+    r = report.first()
+    log.info("filter_by_conditions: %s of %s rows removed; ignored conditions on %s", r["rows_removed"], r["rows_before"], ignored)
     return kept
 
 

@@ -173,7 +173,7 @@ def fold_metrics(scored: DataFrame, score_col: str = "score", label_col: str = "
 
 
 def time_series_cv(
-    positioned: DataFrame, spec: ModelSpec, k: int = 5, label_col: str = "target", parallelism: int = 4
+    positioned: DataFrame, spec: ModelSpec, k: int = 5, label_col: str = "target", parallelism: int = 5
 ) -> list[dict]:
     """Fit and score each of k expanding folds; ``positioned`` has a 0-based ``position``.
 

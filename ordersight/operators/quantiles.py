@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_BINS = 1024
 
-# Largest per-key value count answered with one exact ``percentile`` aggregate.
-SMALL_INPUT_ROWS = 2_000_000
+# Largest value count (per group, or over all columns together for a global
+# quantile) answered with one exact ``percentile`` aggregate, whose buffer
+# holds the distinct values.
+SMALL_INPUT_ROWS = 500_000
 
 
 def _interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
@@ -127,7 +129,7 @@ def exact_percentiles(
         r["col"]: r["n"]
         for r in long.groupBy("col").agg(F.count(F.when(~F.isnan("v"), F.col("v"))).alias("n")).collect()
     }
-    if counts and max(counts.values()) <= SMALL_INPUT_ROWS:
+    if counts and sum(counts.values()) <= SMALL_INPUT_ROWS:
         row = df.agg(
             *[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"p{i}") for i, c in enumerate(columns)]
         ).first()
@@ -166,16 +168,17 @@ def exact_percentile(df: DataFrame, column: str, p: float, bins: int | None = No
 def kth_smallest(df: DataFrame, column: str, k: int, bins: int | None = None) -> float | None:
     """Exact 0-based k-th smallest non-null value of one numeric column.
 
-    Small inputs are sorted (a range-partitioned sort) and read at offset k;
-    large ones use the narrowing search.
+    Small inputs use Spark's exact discrete percentile at (k + 0.5) / n, which
+    is the k-th value whatever the rounding of that fraction; large ones use
+    the narrowing search.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n = values.count()
     if k >= n:
         return None
     if n <= SMALL_INPUT_ROWS:
-        row = values.orderBy("v").offset(k).limit(1).first()
-        return None if row is None else row["v"]
+        p = (k + 0.5) / n
+        return values.agg(F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY v)").alias("q")).first()["q"]
     keyed = values.select(F.lit(0).alias("key"), "v")
     return order_statistics(keyed, "key", "v", {0: [k]}, bins=bins).get((0, k))
 

@@ -1,0 +1,123 @@
+"""A general backward as-of join that scales with hot keys.
+
+For each left row, take the right row of the same key with the latest time at
+or before the left row's time (both sides inclusive), optionally no older
+than a tolerance. Both sides are unioned and range-partitioned on
+(key, time), so even a key holding a third of all rows is spread over many
+partitions in time order. Each partition is scanned once in order, carrying
+the latest right row forward; a partition starts from the last right row of
+the partitions before it (one small row per partition, broadcast). The
+unioned, sorted rows are checkpointed so the carry table and the scan see
+the same partitions.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordersight.functions.dates import epoch_micros
+from ordersight.session import work_dir
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: str,
+    left_ts: str,
+    right_ts: str,
+    value_cols: list[str],
+    tolerance_micros: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Left rows plus ``value_cols`` of their as-of right row (null when none is in reach).
+
+    Adds ``asof_time``: the matched right row's time, or null.
+    """
+    spark = left.sparkSession
+    work_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left_cols = left.columns
+    vtypes = {c: right.schema[c].dataType for c in value_cols}
+    lhs = left.select(
+        F.to_json(F.struct(*[F.col(c) for c in left_cols])).alias("_row"),
+        F.col(by).cast("string").alias("_k"),
+        epoch_micros(F.col(left_ts)).alias("_t"),
+        F.lit(1).alias("_side"),
+        *[F.lit(None).cast(vtypes[c]).alias(f"_v_{c}") for c in value_cols],
+    )
+    rhs = right.select(
+        F.lit(None).cast("string").alias("_row"),
+        F.col(by).cast("string").alias("_k"),
+        epoch_micros(F.col(right_ts)).alias("_t"),
+        F.lit(0).alias("_side"),
+        *[F.col(c).alias(f"_v_{c}") for c in value_cols],
+    ).where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+    order = [F.col("_k").asc_nulls_first(), F.col("_t").asc_nulls_first(), F.col("_side")]
+    ranged = (
+        lhs.unionByName(rhs)
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    vnames = [f"_v_{c}" for c in value_cols]
+    last_right = (
+        ranged.where(F.col("_side") == 0)
+        .groupBy("_pid")
+        .agg(F.max_by(F.struct("_k", "_t", *vnames), F.struct("_k", "_t")).alias("_last"))
+        .collect()
+    )
+    # Carry into partition p: the last right row of the nearest earlier partition that has one.
+    ends = sorted((r["_pid"], r["_last"].asDict()) for r in last_right)
+    carry_in: dict[int, dict] = {}
+    current = None
+    pointer = 0
+    for p in range(ranged.rdd.getNumPartitions() + 1):
+        carry_in[p] = current
+        while pointer < len(ends) and ends[pointer][0] == p:
+            current = ends[pointer][1]
+            pointer += 1
+    shared = spark.sparkContext.broadcast(carry_in)
+    tol = tolerance_micros
+
+    def scan(batches):
+        state = None
+        pid_seen = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            if pid != pid_seen:
+                state = shared.value.get(pid)
+                pid_seen = pid
+            keys, times, sides = pdf["_k"].to_numpy(), pdf["_t"].to_numpy(), pdf["_side"].to_numpy()
+            vals = {v: pdf[v].to_numpy(dtype=object) for v in vnames}
+            out_rows, out_vals, out_time = [], {v: [] for v in vnames}, []
+            for i in range(len(pdf)):
+                if sides[i] == 0:
+                    state = {"_k": keys[i], "_t": int(times[i]), **{v: vals[v][i] for v in vnames}}
+                    continue
+                hit = (
+                    state is not None
+                    and state["_k"] == keys[i]
+                    and (tol is None or int(times[i]) - state["_t"] <= tol)
+                )
+                out_rows.append(pdf["_row"].iloc[i])
+                out_time.append(state["_t"] if hit else None)
+                for v in vnames:
+                    out_vals[v].append(state[v] if hit else None)
+            if out_rows:
+                yield pd.DataFrame({"_row": out_rows, "_asof_t": pd.array(out_time, dtype="Int64"), **out_vals})
+
+    schema = ", ".join(
+        ["_row string", "_asof_t bigint"] + [f"`_v_{c}` {vtypes[c].simpleString()}" for c in value_cols]
+    )
+    matched = ranged.mapInPandas(scan, schema)
+    left_schema = left.schema
+    return matched.select(
+        F.from_json("_row", left_schema).alias("_l"),
+        *[F.col(f"_v_{c}").alias(c) for c in value_cols],
+        F.timestamp_add("MICROSECOND", F.col("_asof_t"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("asof_time"),
+    ).select("_l.*", *value_cols, "asof_time")

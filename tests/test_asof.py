@@ -1,0 +1,48 @@
+"""The general as-of join against the dense seller-day lookup and a hand-made case."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from ordersight.operators import history
+from ordersight.operators.asof import asof_join
+from ordersight.plans.common import parsed_reviews, population
+from ordersight.sources.tables import load_tables
+
+
+def test_hand_case_backward_inclusive_with_tolerance(spark):
+    day = dt.timedelta(days=1)
+    t0 = dt.datetime(2018, 1, 1)
+    right = spark.createDataFrame(
+        [("a", t0, 1.0), ("a", t0 + 2 * day, 2.0), ("b", t0, 9.0), (None, t0, 7.0)],
+        "k string, t timestamp_ntz, v double",
+    )
+    left = spark.createDataFrame(
+        [("x1", "a", t0 - day), ("x2", "a", t0), ("x3", "a", t0 + day), ("x4", "a", t0 + 2 * day), ("x5", "a", t0 + 9 * day), ("x6", "c", t0), ("x7", None, t0)],
+        "id string, k string, t timestamp_ntz",
+    )
+    out = {r["id"]: r["v"] for r in asof_join(left, right, "k", "t", "t", ["v"], 3 * 86400 * 10**6, partitions=3).collect()}
+    assert out == {"x1": None, "x2": 1.0, "x3": 1.0, "x4": 2.0, "x5": None, "x6": None, "x7": None}
+
+
+def test_matches_the_dense_history_lookup(spark, small_dir):
+    items = load_tables(spark, small_dir, ["order_items"])["order_items"]
+    rolling = history.seller_rolling_reviews(history.seller_daily_reviews(parsed_reviews(spark, small_dir), items), 60)
+    rows = population(spark, small_dir).select("order_id", "seller_id", "order_purchase_timestamp", "target")
+    mean = rolling.agg(F.avg("seller_recent_defect_rate")).first()[0]
+    got = asof_join(
+        rows,
+        rolling.withColumn("day_ts", F.col("review_day").cast("timestamp_ntz")),
+        "seller_id",
+        "order_purchase_timestamp",
+        "day_ts",
+        ["seller_recent_defect_rate"],
+        60 * 86400 * 10**6,
+        partitions=5,
+    ).withColumn("rate", F.coalesce("seller_recent_defect_rate", F.lit(mean)))
+    want = history.asof_seller_rate(rows, rolling, 60)
+    a = sorted((r["order_id"], r["target"], round(r["rate"], 9)) for r in got.collect())
+    b = sorted((r["order_id"], r["target"], round(r["seller_recent_defect_rate"], 9)) for r in want.collect())
+    assert a == b

@@ -271,8 +271,10 @@ def fit_before(train: DataFrame, spec: ModelSpec, deadline: float | None, label_
     worker.start()
     worker.join(max(0.0, deadline - time.monotonic()))
     if worker.is_alive():
-        sc.cancelJobGroup(group)
-        worker.join()
+        # Cancelling only stops jobs already running, so keep cancelling until the fit gives up.
+        while worker.is_alive():
+            sc.cancelJobGroup(group)
+            worker.join(0.2)
         raise DeadlineExceeded()
     if "error" in result:
         if time.monotonic() >= deadline:

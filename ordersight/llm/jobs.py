@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.llm import simhash
+from ordersight.llm import decontamination, language, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (3-word shingles, 3 differing bits)."""
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a 10-word window of a benchmark item, and the items found."""
+    return decontamination.contamination_report(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), width=10
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model learned from two thirds of them."""
+    return language.identify_languages(_table(spark, data_dir, "documents"), folds=3, held_out=1)

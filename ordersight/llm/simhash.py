@@ -109,13 +109,14 @@ def near_links(classes: DataFrame, distance: int, bucket_limit: int = 4096) -> D
     found, members = None, classes.select("fp", "rep", F.lit(0).cast("bigint").alias("kept"))
     masks_in_use = {0}
     while masks_in_use:
-        finer = [(_signed(m), _signed(f)) for m in sorted(masks_in_use) for f in covering_masks(m, distance)]
-        masks = spark.createDataFrame(finer, "kept bigint, mask bigint")
-        dealt = members.join(F.broadcast(masks), "kept").select(
-            "fp", "rep", F.col("mask").alias("kept"), F.col("fp").bitwiseAND(F.col("mask")).alias("shared")
-        )
-        if len(masks_in_use) > 1 or 0 not in masks_in_use:
-            dealt = dealt.distinct()
+        finer = [(_signed(m), [_signed(f) for f in covering_masks(m, distance)]) for m in sorted(masks_in_use)]
+        if masks_in_use == {0}:
+            masked = members.withColumn("kept", F.explode(F.array(*map(F.lit, finer[0][1]))))
+        else:
+            masks = spark.createDataFrame(finer, "kept bigint, masks array<bigint>")
+            masked = members.join(F.broadcast(masks), "kept").select("fp", "rep", F.explode("masks").alias("kept"))
+            masked = masked.distinct()
+        dealt = masked.withColumn("shared", F.col("fp").bitwiseAND(F.col("kept")))
         sizes = stored(dealt.groupBy("kept", "shared").agg(F.count("*").alias("n")).where("n > 1"), "bucket_sizes")
         small = dealt.join(sizes.where(F.col("n") <= bucket_limit).drop("n"), ["kept", "shared"])
         links = (

@@ -6,9 +6,12 @@ The folder holds ``documents``, ``benchmark``, ``pages``, ``conversations`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordersight.llm import decontamination, language, simhash
+from ordersight.llm import decontamination, language, packing, simhash, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +33,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model learned from two thirds of them."""
     return language.identify_languages(_table(spark, data_dir, "documents"), folds=3, held_out=1)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pieces of all documents packed into 2,048-token sequences.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR``
+    names, unless another file is given.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), path, length=2048, end_id=1)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a 50-word passage of an earlier one, and a digest of the rest."""
+    cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -110,8 +110,8 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
         return pd.DataFrame({"lang": [], "used": [], "counts": []})
     shares = F.create_map(*[F.lit(x) for row in counts.itertuples(index=False) for x in (row.lang, per_language / row.n)])
     drawn = labelled.where(F.pmod("draw", F.lit(1 << 30)) < shares[F.col("lang")] * float(1 << 30))
-    chosen = drawn.orderBy("draw", "lang").limit(2 * per_language * len(counts))
-    return chosen.select("lang", counted("text").alias("x")).select("lang", "x.*").toPandas()
+    rows = drawn.select("lang", "draw", counted("text").alias("x")).select("lang", "draw", "x.*")
+    return rows.orderBy("draw", "lang").limit(2 * per_language * len(counts)).toPandas()
 
 
 def fit_follow_the_leader(
@@ -166,7 +166,7 @@ def fit_language_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    per_language: int = 1500,
+    per_language: int = 1000,
 ) -> LanguageModel:
     """Learn to tell the languages in ``lang_col`` apart.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import decontamination, language, packing, simhash, substrings
+from ordersight.llm import archives, decontamination, language, packing, secrets, simhash, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in a 50-word passage of an earlier one, and a digest of the rest."""
     cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms and the places of all."""
+    return secrets.secret_report(_table(spark, data_dir, "documents"), rate=0.05)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives under the work folder and read back."""
+    return archives.archive_round_trip(_table(spark, data_dir, "pages"), least_bytes=100)

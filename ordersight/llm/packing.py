@@ -7,6 +7,8 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,12 +18,24 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
 
-#: Bytes of new words that one call of the tokenizer gets.
-_NEW_WORDS_AT_ONCE = 1 << 20
-#: Distinct words whose ids a worker remembers; about 200 MB.
-REMEMBERED_WORDS = 700_000
-#: Stands between new words that are tokenised together. It has ids of its own and joins no word.
-_BETWEEN = "␟"
+#: Distinct words whose ids a worker remembers; about 250 MB.
+REMEMBERED_WORDS = 1_200_000
+#: Texts that are split before their new words are tokenised together.
+_TEXTS_AT_ONCE = 512
+_ASCII_WORD = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
 
 
 class WordTokenizer:
@@ -37,64 +51,59 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.between = np.array(self._encode(_BETWEEN), np.uint32)
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.numbers = _Numbers()
         self.starts, self.sizes, self.ids = (np.empty(0, t) for t in (np.int64, np.int64, np.uint32))
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenise new words in a few calls and remember where the ids of each begin."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [i for i, t in enumerate(texts) if _BETWEEN not in t]
-        found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
-        for i in set(range(len(texts))) - set(plain):
-            found[i] = np.array(self._encode(texts[i]), np.uint32)
-        while plain:
-            size, count = 0, 0
-            while count < len(plain) and (not count or size < _NEW_WORDS_AT_ONCE):
-                size += len(texts[plain[count]])
-                count += 1
-            part, plain = plain[:count], plain[count:]
-            joined = f" {_BETWEEN} ".join(texts[i] for i in part)
-            ids = np.array(self._encode(joined), np.uint32)
-            marks = np.flatnonzero(ids[: len(ids) - len(self.between) + 1] == self.between[0])
-            for k in range(1, len(self.between)):
-                marks = marks[ids[marks + k] == self.between[k]]
-            ends = [*marks.tolist(), len(ids)]
-            starts = [0, *(marks + len(self.between)).tolist()]
-            if len(starts) != len(part):
-                raise ValueError("the tokenizer joins characters across white space")
-            for i, a, b in zip(part, starts, ends, strict=True):
-                found[i] = ids[a:b]
-        sizes = np.array([len(f) for f in found], np.int64)
-        first = len(self.ids) + np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-        for number, word in enumerate(words, len(self.numbers)):
-            self.numbers[word] = number
-        self.starts = np.concatenate([self.starts, first])
+    def _learn(self) -> None:
+        """Tokenise the new words. A word before a full stop or comma is tokenised without it."""
+        known, new, parts, whole = len(self.sizes), self.numbers.new, {}, []
+        for i, word in enumerate(new):  # the list grows by the parts of its words
+            if len(word) > 1 and word[-1] in b".," and word[-2] in _ASCII_WORD:
+                parts[i] = self.numbers[word[:-1]], self.numbers[word[-1:]]
+            else:
+                whole.append(i)
+        found: list = [None] * len(new)
+        texts = [new[i].decode("utf-8", "replace") for i in whole]
+        for i, encoded in zip(whole, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            found[i] = encoded.ids
+        for i, numbers in parts.items():
+            found[i] = [x for n in numbers for x in (found[n - known] if n >= known else self._ids_of(n))]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        self.numbers.new = []
+
+    def _ids_of(self, number: int) -> list[int]:
+        start = self.starts[number]
+        return self.ids[start : start + self.sizes[number]].tolist()
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null one."""
-        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.numbers) > REMEMBERED_WORDS:
             self._forget()
-        new = {w for words in split for w in words if w not in self.numbers}
-        if new:
-            self._learn(list(new))
-        for words in split:
-            at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        numbered = []
+        for text in texts:
+            words = (text or "").encode("utf-8", "replace").lower().split()
+            numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        if self.numbers.new:
+            self._learn()
+        for at in numbered:
             sizes = self.sizes[at]
             ends = np.cumsum(sizes)
             places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - ends + sizes, sizes)
             yield self.ids[places]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a worker, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
+
 def cut_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, length: int, end_id: int) -> DataFrame:
     """Tokenise texts, end each with ``end_id`` and cut it into pieces of at most ``length`` ids.
 
@@ -103,11 +112,11 @@ def cut_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str,
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, seen, task = WordTokenizer(tokenizer_path), Counter(), TaskContext.get().partitionId()
+        tokenizer, seen, task = word_tokenizer(tokenizer_path), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                some = batch.iloc[at : at + _TEXTS_AT_ONCE]
                 for key, ids in zip(some["id"], tokenizer.encode(list(some["text"])), strict=True):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(ids), length):

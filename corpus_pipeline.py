@@ -2,19 +2,53 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordersight.llm import simhash
+from ordersight.llm import decontamination, language, packing, secrets, simhash
 from ordersight.llm.tables import stored
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents in a language that the labelled ones teach."""
+    return language.keep_identified(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
     return simhash.keep_one_of_each_group(docs, shingle_words=3, distance=3)
 
 
+def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of the ``benchmark`` table out of the texts."""
+    cut = decontamination.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), width=10)
+    return _counted(cut)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a placeholder."""
+    return _counted(secrets.redact_secrets(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 2,048."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, path, length=2048, end_id=1)
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as long as the texts now are."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 STAGES = [
-    ("near duplicates", near_duplicates),
+    ("language identification", identify_language),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", remove_benchmarks),
+    ("secret redaction", redact_secrets),
+    ("sequence packing", pack_sequences),
 ]
 
 

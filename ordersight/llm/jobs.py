@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import archives, decontamination, language, packing, secrets, simhash, substrings
+from ordersight.llm import archives, decontamination, language, neighbours, packing, secrets, simhash, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives under the work folder and read back."""
     return archives.archive_round_trip(_table(spark, data_dir, "pages"), least_bytes=100)
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings of one label with a cosine of 0.98 or more."""
+    return neighbours.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
 
-#: Distinct words whose ids a worker remembers; about 250 MB.
-REMEMBERED_WORDS = 1_200_000
+#: Distinct words whose ids a worker remembers; about 130 MB.
+REMEMBERED_WORDS = 700_000
 #: Texts that are split before their new words are tokenised together.
 _TEXTS_AT_ONCE = 512
 _ASCII_WORD = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
+#: Signs that the vocabulary always splits off a letter or digit before them.
+_SIGNS = b"!#$%&()*,./:;?|"
 
 
 class _Numbers(dict):
@@ -58,11 +60,12 @@ class WordTokenizer:
         self.starts, self.sizes, self.ids = (np.empty(0, t) for t in (np.int64, np.int64, np.uint32))
 
     def _learn(self) -> None:
-        """Tokenise the new words. A word before a full stop or comma is tokenised without it."""
+        """Tokenise the new words. Signs at the end of a word are tokenised by themselves."""
         known, new, parts, whole = len(self.sizes), self.numbers.new, {}, []
         for i, word in enumerate(new):  # the list grows by the parts of its words
-            if len(word) > 1 and word[-1] in b".," and word[-2] in _ASCII_WORD:
-                parts[i] = self.numbers[word[:-1]], self.numbers[word[-1:]]
+            core = word.rstrip(_SIGNS)
+            if core and len(core) < len(word) and core[-1] in _ASCII_WORD:
+                parts[i] = self.numbers[core], self.numbers[word[len(core) :]]
             else:
                 whole.append(i)
         found: list = [None] * len(new)

@@ -14,8 +14,8 @@ _LETTERS_AND_DIGITS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
-#: Distinct words a worker remembers before it starts afresh; bounds its memory to roughly 150 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words a worker remembers before it starts afresh; about 30 MB.
+REMEMBERED_WORDS = 200_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import archives, decontamination, language, neighbours, packing, secrets, simhash, substrings
+from ordersight.llm import archives, decontamination, language, neighbours, packing, scoring, secrets, simhash, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings of one label with a cosine of 0.98 or more."""
     return neighbours.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of them."""
+    taught = language.outside_fold(F.col("doc_id"), folds=7, held_out=2)
+    return scoring.score_texts(_table(spark, data_dir, "documents"), ~taught)

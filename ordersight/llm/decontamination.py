@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
@@ -23,8 +23,8 @@ _FILTER_MASK = np.uint64((1 << _FILTER_BITS) - 1)
 #: The same words as :func:`plain_words` splits off, with their places.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
-_HITS = "struct<n_words:bigint,starts:array<bigint>,ends:array<bigint>,items:array<string>>"
-_FIELDS = ["n_words", "starts", "ends", "items"]
+_HITS = "struct<n_words:bigint,starts:array<bigint>,ends:array<bigint>,items:array<string>,cuts:array<array<int>>>"
+_FIELDS = ["n_words", "starts", "ends", "items", "cuts"]
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -67,8 +67,8 @@ class WindowSet:
             self.filters[n] = np.zeros(1 << _FILTER_BITS, bool)
             self.filters[n][np.fromiter(codes, np.uint64, len(codes)) & _FILTER_MASK] = True
 
-    def scan(self, text: str | None) -> tuple[int, list[int], list[int], list[str]]:
-        """Word count, starts and ends (exclusive) of merged hit spans in words, and the items found."""
+    def scan(self, text: str | None) -> tuple[int, list[int], list[int], list[str], list[list[int]]]:
+        """Word count, starts and ends (exclusive) of merged hit spans in words, items found, and the spans in characters."""
         words = plain_words(text)
         codes = CODES.of(words)
         spans, items = [], set()
@@ -80,7 +80,7 @@ class WindowSet:
                         spans.append((at, at + n))
                         items.update(i for i in self.items[window] if i is not None)
         merged = merge_spans(spans)
-        return len(words), [s for s, _ in merged], [e for _, e in merged], sorted(items)
+        return len(words), [s for s, _ in merged], [e for _, e in merged], sorted(items), places_of(text, merged)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -94,6 +94,20 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def places_of(text: str | None, spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Where spans of words begin and end in ``text``, in characters."""
+    if not spans:
+        return []
+    data = (text or "").encode("utf-8", "replace")
+    words = [m.span() for m in _WORD.finditer(data)]
+    places, at, characters = [], 0, 0
+    for edge in (x for start, end in spans for x in (words[start][0], words[end - 1][1])):
+        characters += len(data[at:edge].decode("utf-8", "replace"))
+        at = edge
+        places.append(characters)
+    return [places[i : i + 2] for i in range(0, len(places), 2)]
+
+
 def with_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -106,7 +120,8 @@ def with_hits(
     """Add ``hits`` to ``docs``: the words of each text that lie in a benchmark window.
 
     ``hits`` holds ``n_words``, ``starts`` and ``ends`` of the hit spans (in
-    words, ends exclusive) and ``items``, the ids of items found. A window is
+    words, ends exclusive), ``items``, the ids of items found, and ``cuts``, the
+    spans in characters. A window is
     ``width`` consecutive words of an item, or a whole shorter item. Codes find
     candidates, and every candidate is compared word by word. A null text has no
     words; an item without an id marks words but isn't listed; an empty benchmark
@@ -147,7 +162,8 @@ def _join_hits(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for a, b in zip(one.itertuples(index=False), other.itertuples(index=False), strict=True):
         spans = merge_spans([*zip(a.starts, a.ends, strict=True), *zip(b.starts, b.ends, strict=True)])
-        rows.append((a.n_words, [s for s, _ in spans], [e for _, e in spans], sorted({*a.items, *b.items})))
+        cuts = [list(c) for c in merge_spans([tuple(c) for c in [*a.cuts, *b.cuts]])]
+        rows.append((a.n_words, [s for s, _ in spans], [e for _, e in spans], sorted({*a.items, *b.items}), cuts))
     return pd.DataFrame(rows, columns=_FIELDS)
 
 
@@ -172,35 +188,23 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     )
 
 
-def cut_words(text: str, starts: list[int], ends: list[int]) -> str:
-    """``text`` without the given spans of words and what stands between the words of a span."""
-    data = text.encode("utf-8", "replace")
-    places = [m.span() for m in _WORD.finditer(data)]
-    kept, at = [], 0
-    for start, end in zip(starts, ends, strict=True):
-        kept.append(data[at : places[start][0]])
-        at = places[end - 1][1]
-    return b"".join([*kept, data[at:]]).decode("utf-8", "replace")
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """Cut benchmark passages out of the texts; drop documents that hold nothing else.
 
     Columns, and documents without a hit, stay as they are.
     """
+    text, cuts = F.col(text_col), F.col("hits.cuts")
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hits: pd.DataFrame) -> pd.Series:
-        return pd.Series(
-            [
-                cut_words(text, s, e) if len(s) else text
-                for text, s, e in zip(texts, hits["starts"], hits["ends"], strict=True)
-            ],
-            dtype=object,
-        )
+    def step(state: Column, cut: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, cut[0] - state["at"])
+        return F.struct(F.concat(state["out"], kept).alias("out"), cut[1].alias("at"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
 
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    clean = F.when(F.size(cuts) > 0, F.aggregate(cuts, start, step, finish)).otherwise(text)
     marked = with_hits(docs, benchmark, text_col=text_col, **options)
-    hit = F.size("hits.starts") > 0
-    whole = hit & (F.element_at("hits.ends", -1) - F.element_at("hits.starts", 1) == F.col("hits.n_words"))
-    whole &= F.size("hits.starts") == 1
-    return marked.where(~whole).withColumn(text_col, cut(F.col(text_col), F.col("hits"))).select(docs.columns)
+    first, last = F.get("hits.starts", F.lit(0)), F.get("hits.ends", F.lit(0))
+    whole = F.coalesce((first == 0) & (last == F.col("hits.n_words")), F.lit(False))
+    return marked.where(~whole).withColumn(text_col, clean).select(docs.columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.operators.ranking import with_position
+from ordersight.operators.ranking import with_total_before
 
 # Decision grid of the F2 search: t = 0.01 + i * 0.01 in double arithmetic, i = 0..98.
 F2_GRID = [0.01 + i * 0.01 for i in range(99)]
@@ -35,41 +35,22 @@ def roc_auc(scored: DataFrame, score_col: str = "risk_score", label_col: str = "
             F.count_if(F.col(label_col) != 1).alias("neg"),
         )
     )
-    ranked = with_position(per_score, ["s"], "pos_rank")
-    # Negatives strictly below each score: a running sum over the distinct scores in rank order.
-    neg_before = _running_sum_before(ranked, "pos_rank", "neg")
-    return neg_before.agg(
+    return auc_of_counts(per_score)
+
+
+def auc_of_counts(per_score: DataFrame) -> DataFrame:
+    """:func:`roc_auc` from one row for each distinct score ``s`` with its ``pos`` and ``neg`` rows."""
+    return with_total_before(per_score, ["s"], "neg", "neg_before").agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("u"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("u"),
     ).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / F.col("P").cast("double") / F.col("N")).alias("auc"),
         F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),
     )
 
 
-def _running_sum_before(ranked: DataFrame, pos_col: str, value_col: str, block: int = 4096) -> DataFrame:
-    """Sum of ``value_col`` over rows with a smaller position, without a global window.
-
-    Positions are grouped in blocks; block totals (one row per block) get a
-    running sum, and rows add the sum of earlier rows within their block via a
-    window partitioned by block.
-    """
-    blocked = ranked.withColumn("_blk", F.floor(F.col(pos_col) / block))
-    block_tot = blocked.groupBy("_blk").agg(F.sum(value_col).alias("_bt"))
-    block_off = block_tot.select(
-        "_blk", (F.sum("_bt").over(Window.orderBy("_blk")) - F.col("_bt")).alias("_boff")
-    )
-    within = Window.partitionBy("_blk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        blocked.withColumn("_win", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
-        .join(F.broadcast(block_off), "_blk")
-        .withColumn(f"{value_col}_before", F.col("_boff") + F.col("_win"))
-        .drop("_blk", "_boff", "_win")
-    )
-
-
 def brier_score(scored: DataFrame, score_col: str = "risk_score", label_col: str = "target") -> DataFrame:
     """Rows and mean squared difference between score and label."""
     return scored.agg(

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import math
 import random
+import threading
 import time
-from dataclasses import dataclass
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -38,26 +41,6 @@ def assemble(df: DataFrame, inputs: list[str], out: str = "features") -> DataFra
     )
 
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def compact_for_fitting(df: DataFrame, width: int) -> DataFrame:
-    """Cache a training frame in as few partitions as its size needs.
-
-    Iterative fits (L-BFGS, boosting rounds, k-means steps) run one Spark job
-    per iteration, so task count, not data, dominates small fits. Partitions
-    are sized to about 128 MB of dense features each, so a large table still
-    spreads over the cluster.
-    """
-    rows = df.count()
-    parts = max(1, math.ceil(rows * 8 * (width + 4) / TARGET_PARTITION_BYTES))
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(parts) if parts < current else df
-    out = shaped.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def with_class_weights(df: DataFrame, label_col: str = "target", out: str = "weight") -> DataFrame:
     """Balanced weights n / (2 n_class), computed on ``df`` itself."""
     row = df.agg(F.count("*").alias("n"), F.sum(label_col).alias("p")).first()
@@ -82,14 +65,13 @@ class ModelSpec:
     subsample: float = 1.0
     colsample: float = 1.0
     min_leaf: int = 1
-    early_stopping: bool = False
-    validation_tol: float = 0.0
+    patience: int | None = None  # boosting: stop after this many rounds without gain
     seed: int = SEED
 
 
 LOGISTIC = ModelSpec("logistic")
 RANDOM_FOREST = ModelSpec("random_forest", num_trees=100, max_depth=10)
-BOOSTED_TREES = ModelSpec("boosted_trees", max_iter=1000, step_size=0.05, max_depth=5)
+BOOSTED_TREES = ModelSpec("boosted_trees", max_iter=1000, step_size=0.05, max_depth=5, patience=30)
 
 
 def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"):
@@ -114,7 +96,7 @@ def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"
             **common,
         )
     if spec.kind == "boosted_trees":
-        kwargs = dict(
+        return GBTClassifier(
             maxIter=spec.max_iter,
             stepSize=spec.step_size,
             maxDepth=min(spec.max_depth, 30),
@@ -122,22 +104,19 @@ def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"
             featureSubsetStrategy=str(spec.colsample) if spec.colsample < 1.0 else "all",
             minInstancesPerNode=spec.min_leaf,
             seed=spec.seed,
-            # Per-round jobs dominate small fits; checkpoint the running predictions less often
-            # and keep node ids cached so deep trees do not resend the forest every level.
-            checkpointInterval=50,
-            cacheNodeIds=True,
+            # The running predictions of every round lengthen their lineage, so cut it often.
+            checkpointInterval=10,
             **common,
         )
-        if spec.early_stopping:
-            kwargs.update(validationIndicatorCol="is_validation", validationTol=spec.validation_tol)
-        return GBTClassifier(**kwargs)
     raise ValueError(f"unknown model kind {spec.kind!r}")
 
 
 def fit_classifier(train: DataFrame, spec: ModelSpec, label_col: str = "target"):
-    """Fit ``spec`` on rows holding ``features`` and the label, with fresh class weights."""
-    width = len(train.select("features").first()["features"]) if train.take(1) else 1
-    weighted = compact_for_fitting(with_class_weights(train, label_col), width)
+    """Fit ``spec`` on rows holding ``features`` and the label, with fresh class weights.
+
+    Boosting runs all its rounds here; :func:`fit_in_time_order` heeds ``patience``.
+    """
+    weighted = persist(with_class_weights(train, label_col))
     try:
         wsum = weighted.agg(F.sum("weight")).first()[0] or 1.0
         return make_estimator(spec, wsum, label_col).fit(weighted)
@@ -145,6 +124,57 @@ def fit_classifier(train: DataFrame, spec: ModelSpec, label_col: str = "target")
         weighted.unpersist()
 
 
+def rounds_until_no_gain(losses: list[float], patience: int) -> tuple[int, bool]:
+    """Rounds up to the lowest loss, and whether ``patience`` rounds without gain follow it."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def useful_rounds(
+    positioned: DataFrame,
+    spec: ModelSpec,
+    deadline: float | None = None,
+    first_rounds: int = 60,
+    label_col: str = "target",
+) -> int:
+    """Boosting rounds after which the loss on the latest 15% of rows stops falling.
+
+    A boosted model of n rounds starts with the trees of every shorter one, so the
+    losses of all round counts come from one fit. If they still fall near its end,
+    twice as many rounds are fitted, up to ``spec.max_iter``.
+    """
+    n = positioned.count()
+    cut = n - int(math.floor(0.15 * n))
+    watched = persist(with_class_weights(positioned.where(F.col("position") >= cut), label_col))
+    rounds = min(first_rounds, spec.max_iter)
+    try:
+        while True:
+            early = positioned.where(F.col("position") < cut)
+            model = fit_before(early, replace(spec, max_iter=rounds), deadline, label_col)
+            best, settled = rounds_until_no_gain(model.evaluateEachIteration(watched), spec.patience)
+            if settled or rounds == spec.max_iter:
+                return best
+            rounds = min(2 * rounds, spec.max_iter)
+    finally:
+        watched.unpersist()
+
+
+def fit_in_time_order(positioned: DataFrame, spec: ModelSpec, deadline: float | None = None, label_col: str = "target"):
+    """Fit ``spec`` on rows with a 0-based time ``position``.
+
+    With ``patience``, boosting first finds its useful number of rounds and is
+    then fitted on all rows for that many.
+    """
+    if spec.patience is not None:
+        spec = replace(spec, max_iter=useful_rounds(positioned, spec, deadline, label_col=label_col))
+    return fit_before(positioned, spec, deadline, label_col)
+
+
 def positive_probability(model, df: DataFrame, out: str = "score") -> DataFrame:
     """Add the positive-class probability."""
     return model.transform(df).withColumn(out, vector_to_array("probability")[1]).drop(
@@ -180,15 +210,13 @@ def time_series_cv(
     Folds are independent, so up to ``parallelism`` of them are fitted as
     concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     n = positioned.count()
 
     def run(bounds):
         fold, first, last = bounds
         train = positioned.where(F.col("position") < first)
         valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
-        model = fit_classifier(train, spec, label_col)
+        model = fit_in_time_order(train, spec, label_col=label_col)
         scored = positive_probability(model, valid)
         m = fold_metrics(scored, "score", label_col)
         m.update(fold=fold, train_rows=first, validation_rows=last - first + 1)
@@ -199,6 +227,7 @@ def time_series_cv(
 
 
 def cv_summary_rows(folds: list[dict]) -> list[tuple]:
+    """One row for each fold, then fold -1 with their means (row counts rounded)."""
     rows = [
         (f["fold"], f["train_rows"], f["validation_rows"], f["auc"], f["f1"], f["f2"], f["precision"], f["recall"])
         for f in folds
@@ -208,7 +237,8 @@ def cv_summary_rows(folds: list[dict]) -> list[tuple]:
     for key in keys:
         vals = [f[key] for f in folds if f[key] is not None]
         means.append(sum(vals) / len(vals) if vals else None)
-    rows.append((-1, sum(f["train_rows"] for f in folds), sum(f["validation_rows"] for f in folds), *means))
+    sizes = [round(sum(f[key] for f in folds) / len(folds)) for key in ("train_rows", "validation_rows")]
+    rows.append((-1, *sizes, *means))
     return rows
 
 
@@ -253,9 +283,6 @@ def fit_before(train: DataFrame, spec: ModelSpec, deadline: float | None, label_
     """Fit ``spec``, cancelling its Spark jobs if ``deadline`` (a monotonic time) passes first."""
     if deadline is None:
         return fit_classifier(train, spec, label_col)
-    import threading
-    import uuid
-
     sc = train.sparkSession.sparkContext
     group = f"fit-{uuid.uuid4().hex}"
     result: dict = {}
@@ -290,26 +317,31 @@ def tune_boosted_trees(
     k: int = 3,
     max_rounds: int = 1000,
     seed: int = SEED,
-    validation_tol: float = 1e-4,
+    patience: int = 30,
+    trials_at_once: int = 4,
 ) -> list[dict]:
     """Seeded search over boosting settings within ``n_trials`` trials and ``time_limit_s`` seconds.
 
-    Each trial's score is the mean AUC over k expanding folds; each fold's
-    boosting watches the fold's latest 15% of training rows and stops once a
-    round improves the validation loss by less than ``validation_tol``
-    (relative). Each trial records the mean number of rounds its folds kept,
-    so the best trial can be refitted for that many rounds. The time limit is enforced inside a
-    trial too: a fit still running at the deadline is cancelled; a later
-    trial cut short is dropped, while a first trial cut short is kept with
-    the folds it finished, so the search always reports a trial.
+    Each trial's score is the mean AUC over k expanding folds, each boosted until
+    ``patience`` rounds bring no gain on the fold's latest training rows. Trials
+    and folds run as concurrent Spark jobs. Fits still running at the time limit
+    are cancelled and their trials left out, so every reported trial has all its
+    folds. The first trial alone may run on past the limit: there is always one.
+    ``rounds`` of a trial is the mean number of rounds of its folds.
     """
-    start = time.monotonic()
-    deadline_at = start + time_limit_s
-    n = positioned.count()
-    trials = []
-    for i, params in enumerate(draw_boosting_trials(n_trials, seed)):
-        if trials and time.monotonic() > deadline_at:
-            break
+    deadline = time.monotonic() + time_limit_s
+    bounds = fold_bounds(positioned.count(), k)
+
+    def fold(spec: ModelSpec, first: int, last: int, until: float | None) -> tuple[float | None, int]:
+        model = fit_in_time_order(positioned.where(F.col("position") < first), spec, until)
+        valid = positioned.where(F.col("position").between(first, last))
+        return metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"], model.getNumTrees
+
+    def run(numbered: tuple[int, dict]) -> dict | None:
+        i, params = numbered
+        until = deadline if i else None
+        if until is not None and time.monotonic() > until:
+            return None
         spec = ModelSpec(
             "boosted_trees",
             max_iter=max_rounds,
@@ -318,45 +350,35 @@ def tune_boosted_trees(
             subsample=params["subsample"],
             colsample=params["colsample"],
             min_leaf=params["min_leaf"],
-            early_stopping=True,
-            validation_tol=validation_tol,
+            patience=patience,
             seed=seed,
         )
-        aucs, rounds = [], []
-        cut_short = False
         try:
-            for _, first, last in fold_bounds(n, k):
-                cut = first - int(math.floor(0.15 * first))
-                train = positioned.where(F.col("position") < first).withColumn("is_validation", F.col("position") >= cut)
-                valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
-                model = fit_before(train, spec, deadline_at)
-                rounds.append(model.getNumTrees)
-                a = metrics.roc_auc(positive_probability(model, valid), "score").first()["auc"]
-                if a is not None:
-                    aucs.append(a)
+            with ThreadPoolExecutor(max_workers=k) as pool:
+                done = list(pool.map(lambda b: fold(spec, b[1], b[2], until), bounds))
         except DeadlineExceeded:
-            cut_short = True
-        if cut_short and trials:
-            break
-        trials.append(
-            dict(
-                trial=i,
-                **params,
-                mean_auc=sum(aucs) / len(aucs) if aucs else None,
-                rounds=max(1, round(sum(rounds) / len(rounds))) if rounds else 1,
-                spec=spec,
-            )
+            return None
+        aucs = [auc for auc, _ in done if auc is not None]
+        return dict(
+            trial=i,
+            **params,
+            mean_auc=sum(aucs) / len(aucs) if aucs else None,
+            rounds=max(1, round(sum(rounds for _, rounds in done) / len(done))),
+            spec=spec,
         )
-        if cut_short:
-            break
-    return trials
 
+    with ThreadPoolExecutor(max_workers=trials_at_once) as pool:
+        return [t for t in pool.map(run, enumerate(draw_boosting_trials(n_trials, seed))) if t is not None]
 
-def refit_trial(rows: DataFrame, trial: dict):
-    """Refit a search trial's settings on all ``rows`` for the rounds its folds kept (no early stopping)."""
-    from dataclasses import replace
 
-    return fit_classifier(rows, replace(trial["spec"], max_iter=trial["rounds"], early_stopping=False))
+def best_trial(trials: list[dict]) -> dict:
+    """The trial with the highest mean AUC, the earliest of equals."""
+    return max(trials, key=lambda t: (t["mean_auc"] if t["mean_auc"] is not None else float("-inf"), -t["trial"]))
+
+
+def refit_trial(rows: DataFrame, trial: dict):
+    """Refit a search trial's settings on all ``rows`` for the mean number of rounds of its folds."""
+    return fit_classifier(rows, replace(trial["spec"], max_iter=trial["rounds"]))
 
 
 def fit_isotonic(valid_scored: DataFrame, margin_col: str = "margin", label_col: str = "target"):

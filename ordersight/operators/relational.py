@@ -55,8 +55,8 @@ ORDER_FACT_COLUMNS = [
 
 
 def money_sum(col: str) -> F.Column:
-    """Sum of a two-decimal money column, exact (as decimals), returned as double."""
-    return F.sum(F.col(col).cast("decimal(20,2)")).cast("double")
+    """Sum of a money column as double, added up in decimals so that row order doesn't matter."""
+    return F.sum(F.col(col).cast("decimal(28,10)")).cast("double")
 
 
 def order_item_rollup(items: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.operators.models import SEED, assemble
+from ordersight.operators.models import SEED, assemble, persist
 
 CLUSTER_FEATURES = [
     "total_price",
@@ -27,12 +29,7 @@ def fit_kmeans(points: DataFrame, k: int = 4, starts: int = 10, seed: int = SEED
     The starts are independent, so they are submitted as concurrent Spark jobs
     over one cached copy of the points.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from ordersight.operators.models import compact_for_fitting
-
-    width = len(points.select(features_col).first()[features_col]) if points.take(1) else 1
-    points = compact_for_fitting(points.select(features_col), width)
+    points = persist(points.select(features_col))
 
     def fit(i: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + i, featuresCol=features_col, predictionCol="cluster", maxIter=300, tol=1e-4).fit(points)

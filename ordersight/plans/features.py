@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.features import calendar_columns, pricing_columns
 from ordersight.operators import geo, history, splits
 from ordersight.plans.common import parsed_reviews, population
-from ordersight.session import work_dir
+from ordersight.session import written
 from ordersight.sources.tables import load_tables
 
 # The engineered order features a model may use, in their fixed order.
@@ -112,15 +112,14 @@ def engineer_features(
 
         pop = diagnostic_columns(pop)
     # Cut the long join-and-window lineage once: later fits run many small jobs on these rows.
-    work_dir(spark)
-    pop = pop.checkpoint(eager=True)
+    pop = written(pop, "population")
     split = splits.temporal_split(pop, test_size=test_size)
     train = split.where(F.col("split") == "train")
     seller_lookup = history.fit_seller_history(train).persist()
     route_lookup = history.fit_route_stats(train).persist()
     table = history.apply_route_stats(history.apply_seller_history(split, seller_lookup), route_lookup)
     extra = DIAGNOSTIC_FACTS if with_diagnostics else []
-    table = table.select(*TRAINING_FEATURE_COLUMNS, *extra).checkpoint(eager=True)
+    table = written(table.select(*TRAINING_FEATURE_COLUMNS, *extra), "feature_table")
     return TrainingFeatures(table, seller_lookup, route_lookup)
 
 

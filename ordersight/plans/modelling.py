@@ -1,20 +1,31 @@
 """Model jobs: preparation reports, classifiers, cross-validation, search, calibration, segments.
 
-All of them start from the training run of :mod:`ordersight.plans.training`
-(feature table, preparation fitted on train rows, prepared rows with segment
-flags and time positions), so each job only adds its own fits.
+Each starts from the rows that :func:`ordersight.plans.training.fit_prepared`
+prepares and adds only its own fits; those that report on the saved risk model
+train all of it.
 """
 
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators import metrics, models, prepare, segments
-from ordersight.plans.features import SCORING_INPUT, engineer_features
-from ordersight.plans.training import CLUSTER_FLAGS, TrainingRun, load_state, train
+from ordersight.plans.features import engineer_features
+from ordersight.plans.training import (
+    CLUSTER_FLAGS,
+    PreparedRows,
+    fit_prepared,
+    fit_segments,
+    load_state,
+    saved_model,
+    score_prepared,
+    train,
+)
+from ordersight.sources.manifest import read_manifest
 
 SPEC_BY_NAME = {
     "logistic": models.LOGISTIC,
@@ -98,56 +109,43 @@ def encode_top_n(spark: SparkSession, data_dir: str, top_n: int = 25) -> DataFra
 
 def prepare_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value learned by the preparation fitted on train rows."""
-    return train(spark, data_dir).state.prep.values_table(spark)
-
-
-def _prepared_inputs(run: TrainingRun) -> list[str]:
-    return run.state.inputs
+    return prepare.fit_preparation(_train_table(spark, data_dir), prepare.PREDICTIVE).values_table(spark)
 
 
 def prepare_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared model inputs of every row, long: (split, order_id, feature, value)."""
-    run = train(spark, data_dir)
-    inputs = _prepared_inputs(run)
-    return run.prepared.select(
-        "split",
-        "order_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in inputs])).alias(
-            "x"
-        ),
-    ).select("split", "order_id", "x.feature", "x.value")
+    rows = fit_prepared(spark, data_dir)
+    values = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in rows.inputs]
+    return rows.table.select("split", "order_id", F.explode(F.array(*values)).alias("x")).select(
+        "split", "order_id", "x.feature", "x.value"
+    )
 
 
 def validate_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and remaining nulls per (split, feature); fails when a model input is text."""
-    run = train(spark, data_dir)
-    inputs = _prepared_inputs(run)
-    text = [f.name for f in run.prepared.schema.fields if f.name in inputs and f.dataType.simpleString() == "string"]
+    rows = fit_prepared(spark, data_dir)
+    text = [f.name for f in rows.table.schema.fields if f.name in rows.inputs and f.dataType.simpleString() == "string"]
     if text:
         raise ValueError(f"text model inputs: {text}")
-    counts = run.prepared.groupBy("split").agg(
-        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in inputs]
+    counts = rows.table.groupBy("split").agg(
+        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in rows.inputs]
+    )
+    nulls = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("null_count")) for c in rows.inputs]
+    return counts.select("split", "rows", F.explode(F.array(*nulls)).alias("x")).select(
+        "split", "x.feature", "rows", "x.null_count"
     )
-    return counts.select(
-        "split",
-        "rows",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("null_count")) for c in inputs])).alias("x"),
-    ).select("split", "x.feature", "rows", "x.null_count")
 
 
-def _vectors(run: TrainingRun, flags: bool = False) -> tuple[DataFrame, DataFrame]:
-    cols = run.state.inputs + (CLUSTER_FLAGS if flags else [])
-    train_vec = models.assemble(run.positioned_train, cols)
-    test_vec = models.assemble(run.prepared.where(F.col("split") == "test"), cols)
-    return train_vec, test_vec
+def _train_vectors(rows: PreparedRows) -> DataFrame:
+    """Training rows with their feature vector and time position."""
+    return models.assemble(rows.positioned_train(), rows.inputs)
 
 
-def _fit_report(spark: SparkSession, data_dir: str, name: str, spec: models.ModelSpec) -> DataFrame:
-    run = train(spark, data_dir)
-    train_vec, test_vec = _vectors(run)
-    train_vec = models.persist(train_vec)
-    model = models.fit_classifier(train_vec, spec)
-    scored = models.positive_probability(model, test_vec).persist()
+def _fit_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = fit_prepared(spark, data_dir)
+    train_vec = _train_vectors(rows)
+    model = models.fit_in_time_order(train_vec, SPEC_BY_NAME[name])
+    scored = models.positive_probability(model, models.assemble(rows.test(), rows.inputs)).persist()
     auc = metrics.roc_auc(scored, "score").first()["auc"]
     brier = metrics.brier_score(scored, "score").first()["brier"]
     return spark.createDataFrame(
@@ -157,15 +155,16 @@ def _fit_report(spark: SparkSession, data_dir: str, name: str, spec: models.Mode
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_report(spark, data_dir, "logistic", models.LOGISTIC)
+    return _fit_report(spark, data_dir, "logistic")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_report(spark, data_dir, "random_forest", models.RANDOM_FOREST)
+    return _fit_report(spark, data_dir, "random_forest")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_report(spark, data_dir, "boosted_trees", models.BOOSTED_TREES)
+    """Up to 1,000 rounds, stopped once 30 bring no gain on the latest 15% of train rows."""
+    return _fit_report(spark, data_dir, "boosted_trees")
 
 
 CV_SCHEMA = (
@@ -175,16 +174,13 @@ CV_SCHEMA = (
 
 def time_series_cv(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five expanding time-ordered folds of the logistic model, plus their means (fold -1)."""
-    run = train(spark, data_dir)
-    train_vec, _ = _vectors(run)
-    folds = models.time_series_cv(models.persist(train_vec), models.LOGISTIC, k)
+    folds = models.time_series_cv(_train_vectors(fit_prepared(spark, data_dir)), models.LOGISTIC, k)
     return spark.createDataFrame(models.cv_summary_rows(folds), CV_SCHEMA)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Logistic regression, random forest and boosted trees ranked by mean fold AUC."""
-    run = train(spark, data_dir)
-    train_vec = models.persist(_vectors(run)[0])
+    train_vec = _train_vectors(fit_prepared(spark, data_dir))
     rows = []
     for name, spec in SPEC_BY_NAME.items():
         folds = models.time_series_cv(train_vec, spec, k)
@@ -198,21 +194,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     )
 
 
-def _fit_rows(run: TrainingRun, flags: bool = False) -> tuple[DataFrame, DataFrame, int]:
-    """(fit rows, validation rows, n_fit) of the tail holdout: the first n - floor(0.15 n) train positions fit."""
-    train_vec, _ = _vectors(run, flags)
-    n = run.positioned_train.count()
+def _fit_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fit and validation rows of the tail holdout: the latest floor(0.15 n) train rows validate."""
+    train_vec = _train_vectors(fit_prepared(spark, data_dir))
+    n = train_vec.count()
     n_fit = n - int(math.floor(0.15 * n))
-    return train_vec.where(F.col("position") < n_fit), train_vec.where(F.col("position") >= n_fit), n_fit
+    return train_vec.where(F.col("position") < n_fit), train_vec.where(F.col("position") >= n_fit)
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, k: int = 3) -> DataFrame:
     """20 seeded (C, penalty) draws scored by three-fold time-ordered AUC on the fit rows; best refitted."""
-    run = train(spark, data_dir)
-    fit_rows, _, _ = _fit_rows(run)
-    fit_rows = models.persist(fit_rows)
-    from concurrent.futures import ThreadPoolExecutor
-
+    fit_rows, _ = _fit_rows(spark, data_dir)
     draws = list(enumerate(models.draw_logistic_trials(n_iter)))
 
     def score(trial):
@@ -230,11 +222,9 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, k: int =
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 30, time_limit_s: float = 300.0) -> DataFrame:
     """Seeded boosting search within 30 trials or 300 seconds; the best is refitted on all fit rows."""
-    run = train(spark, data_dir)
-    fit_rows, _, _ = _fit_rows(run)
-    fit_rows = models.persist(fit_rows)
+    fit_rows, _ = _fit_rows(spark, data_dir)
     trials = models.tune_boosted_trees(fit_rows, n_trials, time_limit_s)
-    best = max(trials, key=lambda t: (t["mean_auc"] if t["mean_auc"] is not None else float("-inf"), -t["trial"]))
+    best = models.best_trial(trials)
     models.refit_trial(fit_rows, best)
     rows = [
         (
@@ -258,8 +248,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 30, t
 
 def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isotonic calibration of a frozen logistic model on the tail-holdout validation rows."""
-    run = train(spark, data_dir)
-    fit_rows, val_rows, _ = _fit_rows(run)
+    fit_rows, val_rows = _fit_rows(spark, data_dir)
     clf = models.fit_classifier(fit_rows, models.LOGISTIC)
     val = models.positive_margin(clf, val_rows).persist()
     iso = models.fit_isotonic(val)
@@ -304,59 +293,51 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs ranked by the random forest's normalised impurity decrease."""
-    run = train(spark, data_dir)
-    train_vec, _ = _vectors(run)
-    model = models.fit_classifier(models.persist(train_vec), models.RANDOM_FOREST)
+    rows = fit_prepared(spark, data_dir)
+    model = models.fit_classifier(_train_vectors(rows), models.RANDOM_FOREST)
     imp = model.featureImportances.toArray()
-    pairs = sorted(zip(run.state.inputs, [float(x) for x in imp]), key=lambda p: (-p[1], p[0]))
+    pairs = sorted(zip(rows.inputs, [float(x) for x in imp]), key=lambda p: (-p[1], p[0]))
     return spark.createDataFrame(
         [(f, v, i + 1) for i, (f, v) in enumerate(pairs)], "feature string, importance double, rank int"
     )
 
 
-def _segment_points(run: TrainingRun) -> DataFrame:
-    return models.assemble(run.prepared.where(F.col("split") == "train"), run.state.cluster_inputs).select("features")
+def _segment_points(rows: PreparedRows) -> DataFrame:
+    return models.assemble(rows.positioned_train(), rows.cluster_inputs).select("features")
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four saved segments: size, centroid over the prepared columns and total cost."""
-    run = train(spark, data_dir)
-    km, mapping = run.state.kmeans, run.state.mapping
-    points = _segment_points(run).persist()
+    """The four segments: size, centroid over the prepared columns and total cost."""
+    rows = fit_prepared(spark, data_dir)
+    train_rows = rows.positioned_train()
+    km, mapping = fit_segments(train_rows, rows.cluster_inputs)
+    assigned = segments.assign_segments(km, mapping, train_rows, rows.cluster_inputs)
+    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
     cost = float(km.summary.trainingCost)
-    sizes = {
-        mapping[r["cluster"]]: r["count"]
-        for r in km.setFeaturesCol("features").setPredictionCol("cluster").transform(points).groupBy("cluster").count().collect()
-    }
-    rows = []
-    for raw_id, centre in enumerate(km.clusterCenters()):
-        cid = mapping[raw_id]
-        rows.append((cid, int(sizes.get(cid, 0)), [float(x) for x in centre], cost))
-    rows.sort()
-    return spark.createDataFrame(rows, "cluster int, size bigint, centroid array<double>, cost double")
+    out = sorted(
+        (mapping[raw_id], int(sizes.get(mapping[raw_id], 0)), [float(x) for x in centre], cost)
+        for raw_id, centre in enumerate(km.clusterCenters())
+    )
+    return spark.createDataFrame(out, "cluster int, size bigint, centroid array<double>, cost double")
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, starts: int = 10) -> DataFrame:
-    run = train(spark, data_dir)
-    points = _segment_points(run).persist()
-    rows = segments.elbow(points, range(2, 10), starts)
-    return spark.createDataFrame(rows, "k int, inertia double")
+    points = _segment_points(fit_prepared(spark, data_dir)).persist()
+    return spark.createDataFrame(segments.elbow(points, range(2, 10), starts), "k int, inertia double")
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = train(spark, data_dir)
-    points = _segment_points(run)
-    rows = segments.pca_components(points, len(run.state.cluster_inputs), 2)
-    return spark.createDataFrame(rows, "component int, explained_variance_ratio double, loadings array<double>")
+    rows = fit_prepared(spark, data_dir)
+    out = segments.pca_components(_segment_points(rows), len(rows.cluster_inputs), 2)
+    return spark.createDataFrame(out, "component int, explained_variance_ratio double, loadings array<double>")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, on raw training values: means, bad rate, count and population share."""
-    run = train(spark, data_dir)
-    feats = run.features.table.where(F.col("split") == "train")
-    seg = segments.assign_segments(
-        run.state.kmeans, run.state.mapping, prepare_rows_for(run, feats), run.state.cluster_inputs
-    )
+    rows = fit_prepared(spark, data_dir)
+    km, mapping = fit_segments(rows.positioned_train(), rows.cluster_inputs)
+    raw = prepare_with_raw(rows.features.table.where(F.col("split") == "train"), rows.prep)
+    seg = segments.assign_segments(km, mapping, raw, rows.cluster_inputs)
     return segments.cluster_profile(seg.select("cluster", "target", "_raw_all.*"))
 
 
@@ -365,19 +346,17 @@ def cluster_profile_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_profile_scaled(cluster_profile(spark, data_dir))
 
 
-def prepare_rows_for(run: TrainingRun, table: DataFrame) -> DataFrame:
+def prepare_with_raw(table: DataFrame, prep: prepare.Preparation) -> DataFrame:
     raw = F.struct(
         *[F.col(c).alias(c) for c in ["total_price", "total_freight", "distance_km", "product_weight_g", "product_description_lenght"]]
     )
-    return prepare.apply_preparation(table.withColumn("_raw_all", raw), run.state.prep)
+    return prepare.apply_preparation(table.withColumn("_raw_all", raw), prep)
 
 
 def model_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score test rows with the fitted state and with the state reloaded from disk."""
+    """Score test rows with the fitted state and with the state reloaded in a new session."""
     run = train(spark, data_dir)
-    reloaded = load_state(spark, run.saved_path)
-    from ordersight.plans.training import score_prepared
-
+    reloaded = load_state(spark.newSession(), run.saved_path)
     test = run.prepared.where(F.col("split") == "test").drop("cluster", *CLUSTER_FLAGS)
     # Both copies score the same rows in one pass, so no join key is needed.
     first = (
@@ -397,11 +376,8 @@ def model_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest written beside the saved model, read back."""
-    from ordersight.sources.manifest import read_manifest
-
-    run = train(spark, data_dir)
-    return read_manifest(spark, run.saved_path + "/manifest").select(
+    """The manifest written beside the latest saved model, which is trained first if there is none."""
+    return read_manifest(spark, saved_model(spark, data_dir) + "/manifest").select(
         "high_risk",
         "low_risk",
         "all_features",

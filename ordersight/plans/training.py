@@ -10,14 +10,14 @@ is saved under the work folder so batches and streams can be scored later.
 
 from __future__ import annotations
 
-import json
 import math
-import os
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
+from pyspark.errors import AnalysisException
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,11 @@ from ordersight.operators import metrics, models, prepare, segments
 from ordersight.operators.quantiles import exact_percentiles
 from ordersight.operators.ranking import with_position
 from ordersight.plans.features import SCORING_INPUT, TrainingFeatures, engineer_features
-from ordersight.session import fresh_dir
+from ordersight.session import state_dir, written
 
 CLUSTER_FLAGS = [f"Cluster_{i}" for i in range(4)]
 RAW_PROFILE = ["total_price", "distance_km", "freight_ratio"]
+SAVED_MODELS = "path string, saved_at string"
 TRAIN_ORDER = ["order_purchase_timestamp", "order_id", "target"]
 
 
@@ -111,28 +112,51 @@ def _name_segments(prof: dict, k: int) -> dict[int, int]:
     return {vip: 2, local: 3, freight: 1, left[0]: 0}
 
 
-_RUNS: dict[tuple[int, str], TrainingRun] = {}
+@dataclass
+class PreparedRows:
+    """The feature table prepared with values learned on its training rows."""
+
+    features: TrainingFeatures
+    prep: prepare.Preparation
+    table: DataFrame
+    inputs: list[str]
+    cluster_inputs: list[str]
 
+    def test(self) -> DataFrame:
+        return self.table.where(F.col("split") == "test")
 
-def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10, save: bool = True) -> TrainingRun:
-    """Fit and evaluate the whole risk model on the tables in ``data_dir``; save its state."""
-    key = (id(spark), os.path.abspath(data_dir))
-    if key in _RUNS:
-        return _RUNS[key]
+    def positioned_train(self) -> DataFrame:
+        """Training rows with their 0-based ``position`` in time."""
+        return models.persist(with_position(self.table.where(F.col("split") == "train"), TRAIN_ORDER))
+
+
+def fit_prepared(spark: SparkSession, data_dir: str) -> PreparedRows:
+    """Build the features of the tables in ``data_dir`` and prepare them; fits no model."""
     feats = engineer_features(spark, data_dir)
-    table = feats.table.persist()
-    train_rows = table.where(F.col("split") == "train")
-    prep = prepare.fit_preparation(train_rows, prepare.PREDICTIVE)
-    prepared = prepare_rows(table, prep).checkpoint(eager=True)
-    inputs = prepare.model_inputs(prepared.columns, prep, SCORING_INPUT)
-    cluster_inputs = prepare.model_inputs(prepared.columns, prep, segments.CLUSTER_FEATURES)
-    train_prep = prepared.where(F.col("split") == "train")
-    km, mapping = fit_segments(train_prep, cluster_inputs, kmeans_starts)
-
-    seg_all = segments.cluster_flags(segments.assign_segments(km, mapping, prepared, cluster_inputs)).checkpoint(eager=True)
+    prep = prepare.fit_preparation(feats.table.where(F.col("split") == "train"), prepare.PREDICTIVE)
+    table = written(prepare_rows(feats.table, prep), "prepared_rows")
+    return PreparedRows(
+        feats,
+        prep,
+        table,
+        prepare.model_inputs(table.columns, prep, SCORING_INPUT),
+        prepare.model_inputs(table.columns, prep, segments.CLUSTER_FEATURES),
+    )
+
+
+def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10) -> TrainingRun:
+    """Fit and evaluate the whole risk model on the tables in ``data_dir``; save its state."""
+    rows = fit_prepared(spark, data_dir)
+    feats, prep, inputs, cluster_inputs = rows.features, rows.prep, rows.inputs, rows.cluster_inputs
+    train_rows = rows.positioned_train()
+    km, mapping = fit_segments(train_rows, cluster_inputs, kmeans_starts)
+
+    def segmented(part: DataFrame) -> DataFrame:
+        return segments.cluster_flags(segments.assign_segments(km, mapping, part, cluster_inputs))
+
     all_features = inputs + CLUSTER_FLAGS
-    train_seg = seg_all.where(F.col("split") == "train")
-    positioned = with_position(train_seg, TRAIN_ORDER).persist()
+    seg_all = segmented(rows.table)
+    positioned = segmented(train_rows)
     n = positioned.count()
     n_fit = int(math.floor(0.85 * n))
     vec = models.assemble(positioned, all_features)
@@ -183,13 +207,15 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10, save: boo
         "val_rows": n - n_fit,
     }
     run = TrainingRun(feats, seg_all, positioned, state, test_scored, report)
-    if save:
-        # Each training run saves into its own new folder; nothing earlier is replaced.
-        path = fresh_dir(spark, "risk_model")
-        save_state(state, path)
-        test_scored.select("order_id", "risk_score", "cluster", "target").write.parquet(f"{path}/scored_test")
-        run.saved_path = path
-    _RUNS[key] = run
+    # Each training run saves into its own new folder; nothing earlier is replaced.
+    home = state_dir(spark, data_dir, "risk_model")
+    path = f"{home}/{uuid.uuid4().hex}"
+    save_state(state, path)
+    test_scored.select("order_id", "risk_score", "cluster", "target").write.parquet(f"{path}/scored_test")
+    # Listed last, so that only complete models are ever found.
+    entry = spark.createDataFrame([(path, datetime.now(timezone.utc).isoformat())], SAVED_MODELS)
+    entry.write.mode("append").parquet(f"{home}/saved")
+    run.saved_path = path
     return run
 
 
@@ -224,10 +250,10 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
         prepare.Preparation.from_json(meta["prep"]),
         list(meta["inputs"]),
         list(meta["cluster_inputs"]),
-        KMeansModel.load(f"{path}/segments"),
+        KMeansModel.read().session(spark).load(f"{path}/segments"),
         {int(k): int(v) for k, v in meta["mapping"].items()},
-        LogisticRegressionModel.load(f"{path}/classifier"),
-        IsotonicRegressionModel.load(f"{path}/calibration"),
+        LogisticRegressionModel.read().session(spark).load(f"{path}/classifier"),
+        IsotonicRegressionModel.read().session(spark).load(f"{path}/calibration"),
         float(meta["threshold"]),
         float(meta["high_cut"]),
         float(meta["low_cut"]),
@@ -235,14 +261,17 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
     )
 
 
-def saved_state(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FittedState:
-    """Fitted state read back from disk: from ``model_dir`` when given, else from the
-    latest training run on ``data_dir`` in this session (training one first if needed)."""
-    if model_dir is not None:
-        return load_state(spark, model_dir)
-    run = train(spark, data_dir)
-    return load_state(spark, run.saved_path)
+def latest_model(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the model last saved for ``data_dir``, by any application; None if there is none."""
+    try:
+        saved = spark.read.schema(SAVED_MODELS).parquet(f"{state_dir(spark, data_dir, 'risk_model')}/saved")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return saved.agg(F.max_by("path", "saved_at")).first()[0]
 
 
-def report_json(run: TrainingRun) -> str:
-    return json.dumps(run.report, sort_keys=True, default=str)
+def saved_model(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the latest saved model for ``data_dir``, trained first if there is none."""
+    return latest_model(spark, data_dir) or train(spark, data_dir).saved_path

@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ordersight") -> SparkSession:
@@ -54,10 +54,22 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder, the same for every application.
+
+    Spark gives each application a new folder inside it, which :func:`work_dir`
+    returns; state that must outlive the application belongs here.
+    """
+    current = work_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or os.path.dirname(current)).rstrip("/")
+
+
 def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A stable folder under the work folder for state derived from ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/ordersight/{name}/{tag}"
+    """The folder for lasting state derived from ``data_dir``, the same in every application."""
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(where.encode()).hexdigest()[:12]
+    return f"{lasting_dir(spark)}/ordersight/{name}/{tag}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -65,3 +77,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     base = work_dir(spark)
     token = hashlib.sha1(os.urandom(16)).hexdigest()[:12]
     return f"{base}/ordersight/{name}/{token}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the work folder and read it back.
+
+    Cuts lineage like a checkpoint, but later jobs read only the columns they use.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

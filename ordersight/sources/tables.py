@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from ordersight.functions.dates import is_unreadable_text, parse_strict_timestamp
 from ordersight.sources.schemas import MARKETPLACE_TABLES, TABLE_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
@@ -48,8 +52,8 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Lazily open the named tables (all marketplace tables by default).
 
-    Unknown names and absent tables are skipped, so callers can check which
-    tables they got.
+    Unknown names and absent tables are skipped and logged, so callers can check
+    which tables they got.
     """
     wanted = names if names is not None else MARKETPLACE_TABLES
     out: dict[str, DataFrame] = {}
@@ -59,6 +63,9 @@ def load_tables(
         df = try_read_table(spark, data_dir, name, fmt)
         if df is not None:
             out[name] = df
+    absent = [name for name in wanted if name not in out]
+    if absent:
+        log.warning("tables not found in %s: %s", data_dir, ", ".join(absent))
     return out
 
 

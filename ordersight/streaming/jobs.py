@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators.history import zero_fill_days
 from ordersight.plans.scoring import score_uploads
-from ordersight.plans.training import saved_state
+from ordersight.plans.training import load_state, saved_model
 from ordersight.session import state_dir
+from ordersight.sources.manifest import read_json_record, write_json_record
 from ordersight.sources.schemas import ORDER_REVIEWS, SCORE_REQUESTS
 from ordersight.sources.tables import load_tables, parse_review_dates, table_path
 
@@ -61,10 +63,26 @@ def start_upload_scoring(stream: DataFrame, out_dir: str, checkpoint: str, state
     )
 
 
+def _model_of_stream(spark: SparkSession, data_dir: str, record: str) -> str:
+    """The model folder noted in ``record``; at a stream's first start the latest saved one."""
+    try:
+        return read_json_record(spark, record)["path"]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    path = saved_model(spark, data_dir)
+    write_json_record(record, {"path": path})
+    return path
+
+
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the upload table as a stream with the saved model; return the sink table."""
-    state = saved_state(spark, data_dir)
+    """Score the upload table as a stream; return the sink table.
+
+    A stream that is resumed, also by another application, goes on with the
+    model it started with.
+    """
     base = state_dir(spark, data_dir, "streams/score_uploads")
+    state = load_state(spark, _model_of_stream(spark, data_dir, f"{base}/model"))
     stream = read_table_stream(spark, data_dir, "score_requests", SCORE_REQUESTS)
     q = start_upload_scoring(stream, f"{base}/out", f"{base}/checkpoint", state)
     _run_to_end(q)

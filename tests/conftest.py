@@ -36,6 +36,14 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def trained(spark, small_dir):
+    """One training run on the smallest tables, shared by all tests."""
+    from ordersight.plans.training import train
+
+    return train(spark, small_dir)
+
+
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     import duckdb

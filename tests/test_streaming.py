@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ordersight.operators import history
-from ordersight.plans.training import train
 from ordersight.sources.schemas import ORDER_REVIEWS, SCORE_REQUESTS
 from ordersight.sources.tables import parse_review_dates
 from ordersight.streaming import jobs
@@ -51,8 +50,8 @@ def test_review_counts_survive_restarts(spark, small_dir):
     assert_same_rows(got.select("seller_id", "review_day", "bad_reviews", "total_reviews"), want.toPandas())
 
 
-def test_upload_scoring_survives_restarts(spark, small_dir):
-    run = train(spark, small_dir)
+def test_upload_scoring_survives_restarts(spark, small_dir, trained):
+    run = trained
     work = tempfile.mkdtemp(prefix="stream-uploads-")
     staged = os.path.join(work, "all")
     os.makedirs(staged)

@@ -1,236 +1,93 @@
 """Exact order statistics and percentiles without gathering a column in one place.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, and a global percentile merges them all in a single task.
-Here an exact k-th smallest value is found by histogram narrowing instead:
-each pass counts the rows that fall in each of ``bins`` equal-width bins over
-the current value range (a partial aggregate, so only bins x keys rows cross
-the network), then keeps only the bin holding rank k. The range shrinks by
-about ``bins`` each pass and strictly every pass, so a handful of passes reach
-a single value. Spark's driver only sees the small per-pass bin table.
-
-The search is chosen by size: when every key holds at most
-``SMALL_INPUT_ROWS`` values, Spark's exact ``percentile`` aggregate (whose
-buffer is bounded by that count) answers in one pass; larger inputs take the
-narrowing search, whose memory does not grow with the data.
+aggregation buffer. Here equal values of a group are first counted together,
+which shrinks the data before any shuffle and keeps a frequent value from
+filling one task. The counted values are then sorted over range partitions with
+a running total, so each knows which ranks it covers, and only the values at
+the wanted ranks are kept. A group may hold any share of the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 1024
-
-# Largest value count (per group, or over all columns together for a global
-# quantile) answered with one exact ``percentile`` aggregate, whose buffer
-# holds the distinct values.
-SMALL_INPUT_ROWS = 500_000
-
-
-def _interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
-    h = (n - 1) * p
-    lo = math.floor(h)
-    frac = h - lo
-    hi = min(lo + 1, n - 1)
-    return lo, hi, frac
-
-
-def order_statistics(
-    df: DataFrame,
-    key_col: str,
-    value_col: str,
-    targets: dict[object, list[int]],
-    bins: int | None = None,
-    max_passes: int = 64,
-) -> dict[tuple[object, int], float]:
-    """Exact k-th smallest (0-based) non-null value for each (key, k) asked for.
-
-    ``df`` holds a key column and a numeric value column. ``targets`` maps a
-    key to the ranks wanted for it. Each pass joins the rows to the open
-    targets of their key (a broadcast equi-join on a table of at most one row
-    per target) and counts rows per (target, bin); the bin count adapts so a
-    pass never returns more than about 200,000 small rows. Returns
-    {(key, k): value}.
+from ordersight.operators.ranking import with_total_before
+
+
+def _placed_values(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Distinct values ``_v`` of each group ``_g0``, ... with ``_rows`` and the rows ``_before`` them in (group, value) order.
+
+    Null and NaN values are left out.
     """
-    spark = df.sparkSession
-    data = df.select(F.col(key_col).cast("string").alias("k"), F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    counted = (
+        df.select(*[F.col(c).alias(k) for c, k in zip(group_cols, keys, strict=True)], F.col(value_col).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .groupBy(*keys, "_v")
+        .agg(F.count("*").alias("_rows"))
     )
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = {str(k): k for k in targets}
-    bounds = {
-        r["k"]: (r["lo"], r["hi"])
-        for r in data.groupBy("k").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    }
-    state: dict[tuple[str, int], list] = {}
-    for skey, key in keys.items():
-        if skey not in bounds:
-            continue
-        lo, hi = bounds[skey]
-        for r in targets[key]:
-            state[(skey, r)] = [lo, hi, 0]  # lo, hi, rows below lo
-    passes = 0
-    try:
-        while True:
-            open_targets = [(t, s) for t, s in state.items() if s[0] < s[1]]
-            if not open_targets or passes >= max_passes:
-                break
-            passes += 1
-            n_bins = bins or max(16, min(DEFAULT_BINS, 200_000 // len(open_targets)))
-            probe = spark.createDataFrame(
-                [(i, skey, float(s[0]), float(s[1])) for i, ((skey, _), s) in enumerate(open_targets)],
-                "t int, k string, lo double, hi double",
-            )
-            pos = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(n_bins)).cast("int")
-            hist = (
-                data.join(F.broadcast(probe), "k")
-                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("t", F.least(pos, F.lit(n_bins - 1)).alias("b"))
-                .agg(F.count("*").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                .collect()
-            )
-            per_target: dict[int, list] = {}
-            for row in hist:
-                per_target.setdefault(row["t"], []).append(row)
-            for i, ((_, rank), s) in enumerate(open_targets):
-                below = s[2]
-                for row in sorted(per_target.get(i, []), key=lambda r: r["b"]):
-                    if below + row["c"] > rank:
-                        s[0], s[1], s[2] = row["mn"], row["mx"], below
-                        break
-                    below += row["c"]
-    finally:
-        data.unpersist()
-    return {(keys[skey], r): s[0] for (skey, r), s in state.items()}
+    return with_total_before(counted, [*keys, "_v"], "_rows", "_before")
 
 
-def exact_percentiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], bins: int | None = None
-) -> dict[tuple[str, float], float | None]:
-    """Exact percentiles with linear interpolation, for several columns at once.
+def _covers(start: Column, rank: Column) -> Column:
+    return (start <= rank) & (rank < start + F.col("_rows"))
 
-    Same definition as Spark's ``percentile`` and DuckDB's ``quantile_cont``:
-    position (n - 1) p between order statistics. A column with no non-null
-    value gives None.
+
+def grouped_exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact percentiles of ``value_col`` per group, as columns ``p_0``, ``p_1``, ...
+
+    Position (n - 1) p, interpolated between neighbours. Null group keys form
+    groups of their own; groups without a value are left out.
     """
+    placed = _placed_values(df, group_cols, value_col)
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    groups = placed.groupBy(*[F.col(k).alias(f"_of{k}") for k in keys]).agg(
+        F.min("_before").alias("_first"), F.sum("_rows").alias("_n")
+    )
+    start = F.col("_before") - F.col("_first")
+    found = []
+    for i, p in enumerate(probs):
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        for name, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            found.append(F.max(F.when(_covers(start, rank), F.col("_v"))).alias(f"_{name}{i}"))
+        found.append(F.max(place - F.floor(place)).alias(f"_part{i}"))
+    same_group = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys])
+    ends = placed.join(groups, same_group).groupBy(*keys).agg(*found)
+    return ends.select(
+        *[F.col(k).alias(c) for k, c in zip(keys, group_cols, strict=True)],
+        *[
+            F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}"))
+            .otherwise(F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}")))
+            .alias(f"p_{i}")
+            for i in range(len(probs))
+        ],
+    )
+
+
+def exact_percentiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float]
+) -> dict[tuple[str, float], float | None]:
+    """Exact interpolated percentiles of several columns at once; None for a column without values."""
     if not columns:
         return {}
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("v")) for c in columns])
-        ).alias("x")
-    ).select("x.col", "x.v")
-    counts = {
-        r["col"]: r["n"]
-        for r in long.groupBy("col").agg(F.count(F.when(~F.isnan("v"), F.col("v"))).alias("n")).collect()
+    values = df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("column", "value"))
+    found = {row["column"]: row for row in grouped_exact_percentiles(values, ["column"], "value", probs).collect()}
+    return {
+        (c, p): found[i][f"p_{j}"] if i in found else None for i, c in enumerate(columns) for j, p in enumerate(probs)
     }
-    if counts and sum(counts.values()) <= SMALL_INPUT_ROWS:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"p{i}") for i, c in enumerate(columns)]
-        ).first()
-        return {
-            (c, p): (None if counts.get(c, 0) == 0 or row[f"p{i}"] is None else float(row[f"p{i}"][j]))
-            for i, c in enumerate(columns)
-            for j, p in enumerate(probs)
-        }
-    targets: dict[object, list[int]] = {}
-    plan: dict[tuple[str, float], tuple[int, int, float]] = {}
-    for c in columns:
-        n = counts.get(c, 0)
-        if n == 0:
-            continue
-        for p in probs:
-            lo, hi, frac = _interpolation_ranks(n, p)
-            plan[(c, p)] = (lo, hi, frac)
-            targets.setdefault(c, []).extend([lo, hi])
-    stats = order_statistics(long, "col", "v", targets, bins=bins) if targets else {}
-    out: dict[tuple[str, float], float | None] = {}
-    for c in columns:
-        for p in probs:
-            if (c, p) not in plan:
-                out[(c, p)] = None
-                continue
-            lo, hi, frac = plan[(c, p)]
-            a, b = stats[(c, lo)], stats[(c, hi)]
-            out[(c, p)] = a + frac * (b - a) if frac else a
-    return out
-
-
-def exact_percentile(df: DataFrame, column: str, p: float, bins: int | None = None) -> float | None:
-    return exact_percentiles(df, [column], [p], bins)[(column, p)]
-
-
-def kth_smallest(df: DataFrame, column: str, k: int, bins: int | None = None) -> float | None:
-    """Exact 0-based k-th smallest non-null value of one numeric column.
-
-    Small inputs use Spark's exact discrete percentile at (k + 0.5) / n, which
-    is the k-th value whatever the rounding of that fraction; large ones use
-    the narrowing search.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = values.count()
-    if k >= n:
-        return None
-    if n <= SMALL_INPUT_ROWS:
-        p = (k + 0.5) / n
-        return values.agg(F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY v)").alias("q")).first()["q"]
-    keyed = values.select(F.lit(0).alias("key"), "v")
-    return order_statistics(keyed, "key", "v", {0: [k]}, bins=bins).get((0, k))
-
-
-def grouped_exact_percentiles(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], bins: int | None = None
-) -> DataFrame:
-    """Exact interpolated percentiles of ``value_col`` per group, as columns p_0, p_1, ...
-
-    Groups of at most ``SMALL_INPUT_ROWS`` values are answered by Spark's exact
-    ``percentile`` in one grouped aggregate (each buffer bounded by that
-    count). Larger groups - at most n / SMALL_INPUT_ROWS of them, so their
-    list is small - go through the narrowing search. Groups whose values are
-    all null are left out.
-    """
-    spark = df.sparkSession
-    keyed = df.select(
-        F.to_json(F.struct(*[F.col(c) for c in group_cols])).alias("_g"),
-        *[F.col(c) for c in group_cols],
-        F.col(value_col).cast("double").alias("_v"),
-    ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = keyed.groupBy("_g").agg(F.count("*").alias("_n"))
-    big = counts.where(F.col("_n") > SMALL_INPUT_ROWS).collect()
-    big_keys = spark.createDataFrame([(g["_g"],) for g in big], "_g string")
-    # The few large groups are cut out with a broadcast anti-join, so values are never shuffled by group here.
-    small = keyed.join(F.broadcast(big_keys), "_g", "left_anti") if big else keyed
-    out = small.groupBy(*group_cols).agg(F.percentile("_v", list(probs)).alias("_p")).select(
-        *group_cols, *[F.col("_p")[i].alias(f"p_{i}") for i in range(len(probs))]
-    )
-    if not big:
-        return out
-    big_values = keyed.join(F.broadcast(big_keys), "_g", "left_semi").persist()
-    labels = {r["_g"]: r for r in big_values.select("_g", *group_cols).dropDuplicates(["_g"]).collect()}
-    targets: dict[object, list[int]] = {}
-    plans = {}
-    for g in big:
-        for p in probs:
-            lo, hi, frac = _interpolation_ranks(g["_n"], p)
-            plans[(g["_g"], p)] = (lo, hi, frac)
-            targets.setdefault(g["_g"], []).extend([lo, hi])
-    stats = order_statistics(big_values, "_g", "_v", targets, bins=bins)
-    big_values.unpersist()
-    rows = []
-    for key, row in labels.items():
-        vals = []
-        for p in probs:
-            lo, hi, frac = plans[(key, p)]
-            a, b = stats[(key, lo)], stats[(key, hi)]
-            vals.append(a + frac * (b - a) if frac else a)
-        rows.append(tuple(row[c] for c in group_cols) + tuple(vals))
-    schema = ", ".join(
-        [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols]
-        + [f"p_{i} double" for i in range(len(probs))]
-    )
-    return out.unionByName(spark.createDataFrame(rows, schema))
+
+
+def exact_percentile(df: DataFrame, column: str, p: float) -> float | None:
+    return exact_percentiles(df, [column], [p])[(column, p)]
+
+
+def kth_smallest(df: DataFrame, column: str, k: int) -> float | None:
+    """Exact 0-based k-th smallest value of one numeric column; None if it has no more than k."""
+    row = _placed_values(df, [], column).where(_covers(F.col("_before"), F.lit(k))).first()
+    return row["_v"] if row else None

@@ -185,26 +185,39 @@ def test_workload_rounds_half_even(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 400])
-def test_narrowing_quantiles_match_numpy(spark, monkeypatch, n):
+def test_quantiles_match_numpy(spark, n):
     rng = np.random.default_rng(n)
     vals = np.round(rng.lognormal(3, 1, n), 2)
     vals[: n // 3] = vals[0]
     df = spark.createDataFrame([(float(v), float(-v)) for v in vals], "a double, b double")
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_ROWS", 0)
     got = quantiles.exact_percentiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.95, 1.0])
     for p in [0.0, 0.25, 0.5, 0.95, 1.0]:
         assert math.isclose(got[("a", p)], float(np.percentile(vals, p * 100)), rel_tol=1e-12, abs_tol=1e-9)
         assert math.isclose(got[("b", p)], float(np.percentile(-vals, p * 100)), rel_tol=1e-12, abs_tol=1e-9)
     k = n // 2
     assert quantiles.kth_smallest(df, "a", k) == float(np.sort(vals)[k])
+    assert quantiles.kth_smallest(df, "a", n) is None
 
 
-def test_grouped_narrowing_medians(spark, monkeypatch):
+def test_grouped_quantiles_match_numpy(spark):
+    """One group, whose key is null, holds most rows, and half of those share one value."""
     rng = np.random.default_rng(11)
-    rows = [(g, float(v)) for g in ("a", "b", "c") for v in np.round(rng.normal(10, 3, 37 if g != "c" else 4), 3)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    want = {g: float(np.median([v for gg, v in rows if gg == g])) for g in ("a", "b", "c")}
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_ROWS", 0)
-    got = {r["g"]: r["p_0"] for r in quantiles.grouped_exact_percentiles(df, ["g"], "v", [0.5]).collect()}
-    for g in want:
-        assert math.isclose(got[g], want[g], rel_tol=1e-12)
+    values = {
+        "a": np.round(rng.normal(10, 3, 37), 3),
+        "b": np.array([4.0]),
+        None: np.append(np.round(rng.normal(10, 3, 2000), 3), np.full(2000, 9.5)),
+    }
+    rows = [(g, float(v)) for g, some in values.items() for v in some]
+    rows += [("a", None), ("b", float("nan")), ("without values", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: r for r in quantiles.grouped_exact_percentiles(df, ["g"], "v", [0.5, 0.99]).collect()}
+    assert set(got) == set(values)
+    for g, some in values.items():
+        assert math.isclose(got[g]["p_0"], float(np.percentile(some, 50)), rel_tol=1e-12)
+        assert math.isclose(got[g]["p_1"], float(np.percentile(some, 99)), rel_tol=1e-12)
+
+
+def test_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([], "a double")
+    assert quantiles.exact_percentiles(df, ["a"], [0.5]) == {("a", 0.5): None}
+    assert quantiles.kth_smallest(df, "a", 0) is None

@@ -25,6 +25,7 @@ from ordersight.plans.training import (
     score_prepared,
     train,
 )
+from ordersight.session import written
 from ordersight.sources.manifest import read_manifest
 
 SPEC_BY_NAME = {
@@ -38,13 +39,21 @@ def _train_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineer_features(spark, data_dir).table.where(F.col("split") == "train")
 
 
+def imputed_test_rows(spark: SparkSession, data_dir: str) -> tuple[dict[str, object], DataFrame]:
+    """Fill values learned on train rows, and the test rows with their nulls replaced by them."""
+    table = engineer_features(spark, data_dir).table
+    train_rows = table.where(F.col("split") == "train")
+    numeric = [c for c in prepare.SKEWED + prepare.NORMAL if c in table.columns]
+    categorical = [c for c in prepare.CATEGORICAL if c in table.columns]
+    fill = prepare.fit_impute(train_rows, numeric, categorical)
+    filled = prepare.apply_impute(table.where(F.col("split") == "test"), fill)
+    return fill, written(filled, "imputed_test_rows")
+
+
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill values learned on train rows: numeric medians and categorical modes."""
-    tr = _train_table(spark, data_dir).persist()
-    numeric = [c for c in prepare.SKEWED + prepare.NORMAL if c in tr.columns]
-    cats = [c for c in prepare.CATEGORICAL if c in tr.columns]
-    fill = prepare.fit_impute(tr, numeric, cats)
-    rows = [(c, float(fill[c]), None) for c in numeric] + [(c, None, str(fill[c])) for c in cats]
+    """Numeric medians and categorical modes of the train rows; the filled test rows are written to the work folder."""
+    fill, _ = imputed_test_rows(spark, data_dir)
+    rows = [(c, None, v) if isinstance(v, str) else (c, float(v), None) for c, v in fill.items()]
     return spark.createDataFrame(rows, "column_name string, numeric_value double, text_value string")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import prepare
 from ordersight.plans.features import engineer_features
+from ordersight.plans.modelling import imputed_test_rows
 
 
 def test_test_rows_do_not_change_learned_values(spark, small_dir):
@@ -33,3 +34,12 @@ def test_apply_is_row_local(spark, small_dir):
         *[F.count_if(F.col(c).isNull()).alias(c) for c in ["total_price", "seller_state", "route_std_days"]]
     ).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_learned_fills_replace_only_nulls_of_test_rows(spark, small_dir):
+    fill, filled = imputed_test_rows(spark, small_dir)
+    test = engineer_features(spark, small_dir).table.where(F.col("split") == "test")
+    before = test.select(F.count("*"), *[F.count_if(F.col(c).isNull() | (F.col(c) == v)) for c, v in fill.items()]).first()
+    after = filled.select(F.count("*"), *[F.count_if(F.col(c) == v) for c, v in fill.items()]).first()
+    assert before == after
+    assert filled.dropna(subset=list(fill)).count() == before[0] > 0

@@ -68,8 +68,10 @@ def links_within(prints: np.ndarray, ids: np.ndarray, distance: int) -> list[tup
     """Links that join all fingerprints of one bucket that a chain of near ones connects.
 
     Each fingerprint is compared with all that no link has reached yet, so there
-    is at most one link for each member.
+    is at most one link for each member. Signed fingerprints are compared as
+    unsigned ones: of a negative number, NumPy counts the bits of its absolute value.
     """
+    prints = prints.view(np.uint64)
     links, waiting, reached = [], np.arange(len(prints)), []
     while len(waiting):
         if not reached:

@@ -51,6 +51,17 @@ def test_masks_hide_any_three_bits():
         assert any(not any(mask >> int(b) & 1 for b in bits) for mask in masks)
 
 
+def test_fingerprints_are_near_by_all_64_bits():
+    ids = [1, 2]
+    for one in range(63):
+        for other in range(63):
+            bits = 1 << 63 | 1 << one | 1 << other
+            pair = np.array([0, bits], np.uint64).view(np.int64)
+            assert simhash.links_within(pair, ids, 3) == [(1, 2)]
+    far = np.array([0, 0b1111 << 60], np.uint64).view(np.int64)
+    assert simhash.links_within(far, ids, 3) == []
+
+
 @pytest.mark.parametrize("at_once", [500_000, 5])
 def test_benchmark_words_match_search(spark, docs, at_once):
     texts = _texts()

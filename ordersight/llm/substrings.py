@@ -104,7 +104,9 @@ def repeated_spans(texts: DataFrame, window: int = 50, seed_words: int = 20) ->
     factors = met.join(indexed, same).where("id > first.id").select("id", "start", (F.col("start") + F.col("n")).alias("end"))
 
     differ = indexed.groupBy("seed").agg(F.count("*").alias("texts")).where("texts > 1").select("seed")
-    unsettled = stored(indexed.join(differ, "seed").select("first.id", "first.start", "n"), "factor_boundaries")
+    # A document may hold a stretch more than once; its windows repeat earlier ones at every such place.
+    held = met.join(indexed.join(differ, "seed"), same).where("id = first.id")
+    unsettled = stored(held.select("id", "start", "n"), "factor_boundaries")
     windows = _boundary_windows(texts, unsettled, window)
     earliest = windows.groupBy("code", "other").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     at_boundaries = (

@@ -19,6 +19,8 @@ def _texts() -> dict[int, str | None]:
     draw = np.random.default_rng(5)
     made = {i: " ".join(draw.choice(WORDS, 60 + i % 7)) for i in range(1, 25)}
     made |= {30: made[3], 31: made[3] + " extra", 32: made[4][:150] + " " + made[5][:150]}
+    section = [*draw.choice(WORDS, 15), *made[6].split()[20:42], *draw.choice(WORDS, 15)]
+    made[33] = " ".join([*section, *draw.choice(WORDS, 9), *section])
     return made | {40: None, 41: "", 42: " \t\n", 43: "one", 44: "a " * 5000, 45: "日本 é 😀 ＡＢ", 46: "12 !!"}
 
 

@@ -21,8 +21,10 @@ LIST_SIZE = 16
 GROUP_SIZE = 256
 #: Random hyperplane tables that give the first lists, and bits of each.
 TABLES, MOST_BITS = 12, 24
-#: Vectors whose links are looked up among all rows to measure recall.
-AUDITED = 512
+#: Vectors whose links are looked up among all rows at once to measure recall, and how many with links are wanted.
+AUDITED, AUDITED_WITH_LINKS = 512, 128
+#: Below every cosine.
+NONE = -2.0
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -72,20 +74,23 @@ def _groups_of_hyperplanes(distinct: DataFrame, bits: int, seed: int) -> DataFra
     )
 
 
-def _near_pairs(groups: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
-    """Each member's best neighbours within its group: ``a`` < ``b`` and their ``cos``.
+def _near_pairs(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Pairs within a group that improve a member's list: ``a`` < ``b`` and their ``cos``.
 
-    A group of more than about ``GROUP_SIZE`` is dealt into several by a hash;
-    what this parts is found again from neighbour to neighbour.
+    ``vectors`` has ``id``, ``vector`` and ``worst``, the least cosine of a full
+    list. Each member's weakest link comes besides, as it may join two dense
+    groups whose lists are full without it. A group of more than about
+    ``GROUP_SIZE`` is dealt into several by a hash; what this parts is found again
+    from neighbour to neighbour.
     """
     sizes = groups.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
     dealt = groups.join(sizes, "place").withColumn(
         "part", F.pmod(F.xxhash64("place", "id"), F.ceil(F.col("n") / GROUP_SIZE))
     )
     gathered = (
-        dealt.join(distinct.select("id", "vector"), "id")
+        dealt.join(vectors, "id")
         .groupBy("place", "part")
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .agg(F.collect_list(F.struct("id", "vector", "worst")).alias("members"))
         .select("members")
     )
 
@@ -97,13 +102,15 @@ def _near_pairs(groups: DataFrame, distinct: DataFrame, least: float) -> DataFra
                     continue
                 ids, x = np.array([m["id"] for m in members]), _matrix(members)
                 cos = cosines(x, x)
-                np.fill_diagonal(cos, -1)
+                np.fill_diagonal(cos, NONE)
                 best = np.argpartition(-cos, min(LIST_SIZE, len(ids) - 1), axis=1)[:, :LIST_SIZE]
-                rows = np.repeat(np.arange(len(ids)), best.shape[1])
-                cols = best.ravel()
-                good = cos[rows, cols] >= least
-                a, b, c = ids[rows[good]], ids[cols[good]], cos[rows[good], cols[good]]
-                found.append(pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "cos": c}))
+                better = np.take_along_axis(cos, best, axis=1) > np.array([m["worst"] for m in members])[:, None]
+                rows, at = np.nonzero(better)
+                linked = np.flatnonzero(cos.max(axis=1) >= threshold)
+                weakest = np.where(cos[linked] >= threshold, cos[linked], np.inf).argmin(axis=1)
+                rows, cols = np.append(rows, linked), np.append(best[rows, at], weakest)
+                a, b = ids[rows], ids[cols]
+                found.append(pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "cos": cos[rows, cols]}))
             if found:
                 yield pd.concat(found).drop_duplicates(["a", "b"])
 
@@ -111,59 +118,84 @@ def _near_pairs(groups: DataFrame, distinct: DataFrame, least: float) -> DataFra
 
 
 def _lists(pairs: DataFrame) -> DataFrame:
-    """The best neighbours of each vector: ``id``, ``other``, ``cos``."""
+    """The best neighbours of each vector, whatever their cosine: ``id``, ``other``, ``cos``, ``rank``."""
     both = pairs.select(F.col("a").alias("id"), F.col("b").alias("other"), "cos").unionByName(
         pairs.select(F.col("b").alias("id"), F.col("a").alias("other"), "cos")
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cos"), "other"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE).drop("rank")
+    return both.withColumn("rank", rank).where(F.col("rank") <= LIST_SIZE)
 
 
-def _descend(pairs: DataFrame, distinct: DataFrame, threshold: float, least: float) -> DataFrame:
-    """Compare neighbours of neighbours until hardly a link is new."""
+def _descend(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """Links found by comparing neighbours of neighbours, and the pairs of the last lists.
+
+    Ends when no vector gains a link that still had room for one in its list.
+    """
     while True:
         lists = stored(_lists(pairs), "neighbour_lists")
-        at = F.col("other").cast("string").alias("place")
-        around = lists.select(at, "id").unionByName(
+        listed = lists.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "cos")
+        links = pairs.where(F.col("cos") >= threshold)
+        known = stored(listed.unionByName(links).groupBy("a", "b").agg(F.max("cos").alias("cos")), "neighbour_pairs")
+        full = lists.where(F.col("rank") == LIST_SIZE).select("id", F.col("cos").alias("worst"))
+        vectors = distinct.select("id", "vector").join(full, "id", "left").fillna(NONE, ["worst"])
+        around = lists.select(F.col("other").cast("string").alias("place"), "id").unionByName(
             lists.select(F.col("id").cast("string").alias("place"), F.col("other").alias("id"))
         )
-        fresh = _near_pairs(around.distinct(), distinct, least).join(pairs, ["a", "b"], "left_anti")
+        fresh = _near_pairs(around.distinct(), vectors, threshold).join(known, ["a", "b"], "left_anti")
         fresh = stored(fresh, "neighbour_pairs")
-        new, links = fresh.where(F.col("cos") >= threshold).count(), pairs.where(F.col("cos") >= threshold).count()
-        pairs = stored(pairs.unionByName(fresh), "neighbour_pairs")
-        if new <= 0.01 * links:
+        pairs = known.unionByName(fresh)
+        gained = fresh.where(F.col("cos") >= threshold).select(F.explode(F.array("a", "b")).alias("id"))
+        if gained.join(full.where(F.col("worst") >= threshold), "id", "left_anti").isEmpty():
             return pairs
 
 
-def _recall(links: DataFrame, distinct: DataFrame, threshold: float) -> float:
-    """Share of the true links of some vectors, looked up among all rows, that were found or lie within a group."""
-    chosen = distinct.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "kind", "vector").toPandas()
+def _recall(groups: DataFrame, distinct: DataFrame, threshold: float) -> float:
+    """Mean share of a vector's true links that lie within its group, where links are counted exactly.
+
+    Every vector counts alike, however many links it has. Vectors are looked up
+    among all rows, more and more at once, until enough have links or none is left.
+    """
+    named = groups.select(F.col("node").alias("id"), "component")
+    theirs = groups.select(F.col("node").alias("other"), F.col("component").alias("theirs"))
+    same = F.coalesce("component", "id") == F.coalesce("theirs", "other")
+    turns = distinct.select("id", "kind", "vector", F.xxhash64("id").alias("turn"))
+    linked, found, size, last = 0, 0.0, AUDITED, None
+    while linked < AUDITED_WITH_LINKS:
+        left = turns if last is None else turns.where(F.col("turn") > last)
+        chosen = left.orderBy("turn").limit(size).toPandas()
+        if chosen.empty:
+            break
+        true = _true_links(chosen, distinct, threshold)
+        shares = true.join(named, "id", "left").join(theirs, "other", "left").groupBy("id").agg(F.avg(same.cast("int")).alias("share"))
+        n, total = shares.agg(F.count("*"), F.coalesce(F.sum("share"), F.lit(0.0))).first()
+        linked, found, last, size = linked + n, found + total, int(chosen["turn"].iloc[-1]), min(2 * size, 16 * AUDITED)
+    return found / linked if linked else 1.0
+
+
+def _true_links(chosen: pd.DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``other`` of every link of the ``chosen`` vectors, looked up among all rows."""
     shared = distinct.sparkSession.sparkContext.broadcast(chosen)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = shared.value
-        keys = {k: g for k, g in asked.groupby([asked["kind"], asked["vector"].map(len)])}
+        keys = {
+            k: (g["id"].to_numpy(), _matrix(g.to_dict("records")))
+            for k, g in asked.groupby([asked["kind"], asked["vector"].map(len)])
+        }
         for batch in batches:
             for key, rows in batch.groupby([batch["kind"], batch["vector"].map(len)]):
                 if key in keys:
-                    q = keys[key]
-                    cos = cosines(_matrix(q.to_dict("records")), _matrix(rows.to_dict("records")))
-                    i, j = np.nonzero(cos >= threshold)
-                    pair = pd.DataFrame({"id": q["id"].to_numpy()[i], "other": rows["id"].to_numpy()[j]})
-                    yield pair[pair["id"] != pair["other"]]
-
-    true = distinct.select("id", "kind", "vector").mapInPandas(look_up, "id bigint, other bigint")
-    named = links.select(F.col("node").alias("id"), "component")
-    ends = true.join(named, "id", "left").join(
-        links.select(F.col("node").alias("other"), F.col("component").alias("theirs")), "other", "left"
-    )
-    same = F.coalesce("component", "id") == F.coalesce("theirs", "other")
-    total, found = ends.agg(F.count("*"), F.coalesce(F.sum(same.cast("int")), F.lit(0))).first()
-    return found / total if total else 1.0
+                    (ids, x), others = keys[key], _matrix(rows.to_dict("records"))
+                    for start in range(0, len(ids), AUDITED):
+                        i, j = np.nonzero(cosines(x[start : start + AUDITED], others) >= threshold)
+                        pair = pd.DataFrame({"id": ids[start + i], "other": rows["id"].to_numpy()[j]})
+                        yield pair[pair["id"] != pair["other"]]
+
+    return distinct.select("id", "kind", "vector").mapInPandas(look_up, "id bigint, other bigint")
 
 
 def _links_within(members: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and ``links`` (copies counted) of vectors in saturated groups, compared block by block.
+    """``id`` and ``links`` (copies counted) of vectors in groups, compared block by block.
 
     ``members`` has ``component``, ``id``, ``copies``, ``vector``. No pair is
     written: each pair of blocks gives one count for each of its vectors.
@@ -204,10 +236,9 @@ def near_duplicate_vectors(
     """Link vectors of one label whose cosine is at least ``threshold``, and group what is linked.
 
     Neighbour lists start from random hyperplanes and are refined by comparing
-    neighbours of neighbours. A full list of links means that there may be more:
-    the vectors of its group are then all compared, in blocks. Recall is measured
-    against all rows for some vectors; below ``least_recall``, further hyperplanes
-    are drawn.
+    neighbours of neighbours. The vectors of each group are then all compared, in
+    blocks, so no link within a group is missed. Recall is measured against all
+    rows for some vectors; below ``least_recall``, further hyperplanes are drawn.
 
     Returns one row for each row of ``vectors``: the id, ``n_links``,
     ``component_id`` (the smallest id of its group) and ``kept`` (whether it is
@@ -219,29 +250,25 @@ def near_duplicate_vectors(
     classes = rows.groupBy("kind", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = stored(classes.withColumnRenamed("first", "id"), "distinct_vectors")
     bits = int(np.clip(np.log2(max(2, distinct.count()) / GROUP_SIZE), 1, MOST_BITS))
-    least, pairs, seed = threshold - 0.08, None, 0
+    unlisted = distinct.select("id", "vector", F.lit(NONE).alias("worst"))
+    pairs, seed = None, 0
     while True:
-        fresh = stored(_near_pairs(_groups_of_hyperplanes(distinct, bits, seed), distinct, least), "neighbour_pairs")
+        fresh = stored(_near_pairs(_groups_of_hyperplanes(distinct, bits, seed), unlisted, threshold), "neighbour_pairs")
         both = fresh if pairs is None else pairs.unionByName(fresh).groupBy("a", "b").agg(F.max("cos").alias("cos"))
-        pairs = _descend(both, distinct, threshold, least)
+        pairs = _descend(both, distinct, threshold)
         links = pairs.where(F.col("cos") >= threshold)
         groups = connected_components(links.select("a", "b"))
         recall, seed = _recall(groups, distinct, threshold), seed + 1
-        log.info("recall of audited links: %.3f", recall)
+        log.info("mean recall of audited vectors: %.3f", recall)
         if recall >= least_recall:
             break
 
-    ends = links.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("id"), F.col("a").alias("other"))
-    )
-    copies = distinct.select(F.col("id").alias("other"), "copies")
-    listed = ends.join(copies, "other").groupBy("id").agg(F.sum("copies").alias("links"), F.count("*").alias("n"))
     placed = distinct.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    counted = stored(placed.join(listed, "id", "left").drop("node"), "vector_links")
-    full = counted.where(F.col("n") >= LIST_SIZE).select("component").distinct()
-    exact = _links_within(counted.join(full, "component").select("component", "id", "copies", "vector"), threshold)
-    settled = counted.join(exact.withColumnRenamed("links", "all_links"), "id", "left").select(
-        "kind", "vector", "component", (F.coalesce("all_links", "links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    placed = stored(placed.drop("node"), "vector_groups")
+    members = placed.join(groups.select("component").distinct(), "component")
+    counted = _links_within(members.select("component", "id", "copies", "vector"), threshold)
+    settled = placed.join(counted, "id", "left").select(
+        "kind", "vector", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     found = rows.join(settled, ["kind", "vector"]).select("id", "n_links", "component")
     component = F.coalesce("component", F.col(id_col))

@@ -37,3 +37,20 @@ def test_vector_links_match_all_pairs(spark):
     found = dict(zip(got.vec_id, got.component_id, strict=True))
     assert [found[i] for i in range(len(x))] == groups.tolist()
     assert (got.kept == (got.vec_id == got.component_id)).all()
+
+
+def test_recall_counts_every_vector_alike(spark):
+    draw = np.random.default_rng(6)
+    hot = draw.standard_normal(16) + 0.01 * draw.standard_normal((60, 16))
+    pairs = np.repeat(draw.standard_normal((12, 16)), 2, axis=0) + 0.01 * draw.standard_normal((24, 16))
+    alone = draw.standard_normal((1500, 64))
+
+    def table(vectors):
+        return spark.createDataFrame([(i, "0", v.tobytes()) for i, v in enumerate(vectors)], "id bigint, kind string, vector binary")
+
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 60)], "node bigint, component bigint")
+    assert abs(neighbours._recall(groups, table([*hot, *pairs]), 0.98) - 60 / 84) < 1e-9
+    for at in (0, 700, 1400):
+        lone_pair = alone.copy()
+        lone_pair[at + 1] = alone[at] * 2
+        assert neighbours._recall(groups.where("false"), table(lone_pair), 0.98) == 0

@@ -1,11 +1,10 @@
-"""Removes long passages that an earlier document already holds, by relative Lempel-Ziv parsing.
-
-Every document is parsed into factors: stretches of text that the indexed text
-of other documents holds as well. The index has the text around each *seed*, a
-short run of words that its surroundings choose, so that equal passages choose
-equal seeds. A stretch whose whole surroundings are indexed under an earlier
-document is a factor as it stands. Where surroundings differ, a factor ends
-somewhere between; only there are single windows looked up.
+"""Removes long passages that an earlier document already holds, found by seeds and codes of word windows.
+
+Every document is cut into stretches, one around each *seed*, a short run of
+words that its surroundings choose, so that equal passages choose equal seeds. A
+stretch that an earlier document holds as a whole is a repeat as it stands. Where
+stretches around a seed differ, a repeat ends somewhere between; only there are
+single windows looked up.
 """
 
 from __future__ import annotations

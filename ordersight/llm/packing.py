@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -52,7 +53,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens are told by their strings in the raw text, whatever the case folding does.
         self.tokenizer.encode_special_tokens = True
+        self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.parted = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         self._forget()
 
     def _forget(self) -> None:
@@ -61,8 +66,11 @@ class WordTokenizer:
 
     def _learn(self) -> None:
         """Tokenise the new words. Signs at the end of a word are tokenised by themselves."""
-        known, new, parts, whole = len(self.sizes), self.numbers.new, {}, []
+        known, new, parts, whole, special = len(self.sizes), self.numbers.new, {}, [], {}
         for i, word in enumerate(new):  # the list grows by the parts of its words
+            if word.startswith(b" "):
+                special[i] = self.special[word[1:].decode()]
+                continue
             core = word.rstrip(_SIGNS)
             if core and len(core) < len(word) and core[-1] in _ASCII_WORD:
                 parts[i] = self.numbers[core], self.numbers[word[len(core) :]]
@@ -72,6 +80,8 @@ class WordTokenizer:
         texts = [new[i].decode("utf-8", "replace") for i in whole]
         for i, encoded in zip(whole, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             found[i] = encoded.ids
+        for i, number in special.items():
+            found[i] = [number]
         for i, numbers in parts.items():
             found[i] = [x for n in numbers for x in (found[n - known] if n >= known else self._ids_of(n))]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -84,13 +94,23 @@ class WordTokenizer:
         start = self.starts[number]
         return self.ids[start : start + self.sizes[number]].tolist()
 
+    def _words(self, text: str) -> list[bytes]:
+        """The words of a text in lower case. A special token is a word by itself, with a space that no other holds."""
+        if not any(map(text.__contains__, self.special)):
+            return text.encode("utf-8", "replace").lower().split()
+        words = []
+        for i, part in enumerate(self.parted.split(text)):
+            part = part.encode("utf-8", "replace")
+            words += [b" " + part] if i % 2 else part.lower().split()
+        return words
+
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null one."""
         if len(self.numbers) > REMEMBERED_WORDS:
             self._forget()
         numbered = []
         for text in texts:
-            words = (text or "").encode("utf-8", "replace").lower().split()
+            words = self._words(text or "")
             numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         if self.numbers.new:
             self._learn()

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import archives, decontamination, language, neighbours, packing, scoring, secrets, simhash, substrings
+from ordersight.llm import archives, best_fit, decontamination, language, neighbours, packing, scoring, secrets, simhash, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +45,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return packing.pack_documents(_table(spark, data_dir, "documents"), path, length=2048, end_id=1)
 
 
+def packed_online(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pieces of all documents packed into few 4,096-token sequences as they are read; vocabulary as above."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return best_fit.pack_online(_table(spark, data_dir, "documents"), path, length=4096, end_id=1)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in a 50-word passage of an earlier one, and a digest of the rest."""
     cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"), window=50)

@@ -124,6 +124,12 @@ class RunCatcher:
             start, period, end = self.widest
             told = (left >= start) & (right + size <= end) & ((right - left) % period == 0)
             left, right = left[~told], right[~told]
+            # Fewer than ``size`` words before a first match can belong to it, so a run needs these many from it on.
+            period = right - left
+            needed = np.maximum(period, self.least - period) - size + 1
+            near = right + needed <= self.count
+            near[near] = ~self.words.same(left[near], right[near], needed[near])
+            left, right = left[~near], right[~near]
             start = left - self.words.reach(left, right, left, back=True)
             squares.append(np.stack([start, right - left, right + size]))
         return np.concatenate(squares, axis=1)
@@ -160,12 +166,12 @@ class RunCatcher:
 def runs_of(texts: list[list[bytes]], least: int) -> Iterator[np.ndarray]:
     """The runs of each text, given as its words. All are appended to one catcher, parted by words of their own."""
     ends = np.cumsum([len(words) + 1 for words in texts])
+    # No word holds a space, so the words between texts equal no others.
+    parted = [np.append(CODES.of(words), np.uint64(xxhash.xxh64_intdigest(b" %d" % i))) for i, words in enumerate(texts)]
+    codes = np.concatenate([np.empty(0, np.uint64), *parted])
     catcher = RunCatcher(least, max(map(len, texts), default=0))
-    for number, words in enumerate(texts):
-        # No word holds a space, so this one equals no other.
-        parted = np.append(CODES.of(words), np.uint64(xxhash.xxh64_intdigest(b" %d" % number)))
-        for at in range(0, len(parted), WORDS_AT_ONCE):
-            catcher.append(parted[at : at + WORDS_AT_ONCE])
+    for at in range(0, len(codes), WORDS_AT_ONCE):
+        catcher.append(codes[at : at + WORDS_AT_ONCE])
     runs = catcher.runs()
     first = 0
     for start, end in zip(ends - [len(words) + 1 for words in texts], ends, strict=True):

@@ -240,9 +240,9 @@ def archive_round_trip(pages: DataFrame, folder: str | None = None, least_bytes:
     packages = write_archives(pages, folder or fresh_dir(pages.sparkSession, "archives"), least_bytes)
     records = read_archives(packages).withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
     records = stored(records.drop("payload", "url"), "archive_records")
-    sizes = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes")
+    full = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes")
     )
-    return records.join(sizes, "refers_to", "left").select(
+    return records.join(full.distinct(), ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
-from ordersight.llm.words import CODES, plain_words, window_codes
+from ordersight.llm.words import codes_of, plain_words, window_codes
 
 #: Benchmark windows in one broadcast set; about 100 MB in a Python worker.
 WINDOWS_AT_ONCE = 500_000
@@ -60,7 +60,7 @@ class WindowSet:
         self.by_code: dict[int, dict[int, list[bytes]]] = defaultdict(lambda: defaultdict(list))
         for window in self.items:
             words = window.split(b" ")
-            self.by_code[len(words)][int(window_codes(CODES.of(words), len(words))[0])].append(window)
+            self.by_code[len(words)][int(window_codes(codes_of(words), len(words))[0])].append(window)
         self.by_code = {n: dict(codes) for n, codes in self.by_code.items()}
         self.filters = {}
         for n, codes in self.by_code.items():
@@ -70,7 +70,7 @@ class WindowSet:
     def scan(self, text: str | None) -> tuple[int, list[int], list[int], list[str], list[list[int]]]:
         """Word count, starts and ends (exclusive) of merged hit spans in words, items found, and the spans in characters."""
         words = plain_words(text)
-        codes = CODES.of(words)
+        codes = codes_of(words)
         spans, items = [], set()
         for n, wanted in self.by_code.items():
             found = window_codes(codes, n)

@@ -38,7 +38,7 @@ def _matrix(members: list) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
-    """Distinct vectors that can be compared: ``id`` (the smallest), ``copies``, ``kind`` and ``vector``."""
+    """``id``, ``kind`` and ``vector`` of every row; the last is null if the row can't be compared."""
 
     @F.pandas_udf("binary")
     def packed(arrays: pd.Series) -> pd.Series:
@@ -51,7 +51,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) ->
     rows = vectors.select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("kind"), packed(vector_col).alias("vector")
     )
-    return rows.where("id is not null and kind is not null and vector is not null")
+    return rows.withColumn("vector", F.when(F.col("id").isNotNull() & F.col("kind").isNotNull(), F.col("vector")))
 
 
 def _groups_of_hyperplanes(distinct: DataFrame, bits: int, seed: int) -> DataFrame:
@@ -244,9 +244,10 @@ def near_duplicate_vectors(
     ``component_id`` (the smallest id of its group) and ``kept`` (whether it is
     that one). Copies count as links but are compared once. Rows whose vector or
     label is null, and vectors that are zero or hold a null or non-finite
-    number, are linked with nothing. Ids should be unique.
+    number, are linked with nothing. Repeated rows are copies of each other.
     """
-    rows = stored(_usable(vectors, id_col, vector_col, label_col), "usable_vectors")
+    given = stored(_usable(vectors, id_col, vector_col, label_col), "usable_vectors")
+    rows = given.where("vector is not null")
     classes = rows.groupBy("kind", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = stored(classes.withColumnRenamed("first", "id"), "distinct_vectors")
     bits = int(np.clip(np.log2(max(2, distinct.count()) / GROUP_SIZE), 1, MOST_BITS))
@@ -271,10 +272,7 @@ def near_duplicate_vectors(
         "kind", "vector", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     found = rows.join(settled, ["kind", "vector"]).select("id", "n_links", "component")
-    component = F.coalesce("component", F.col(id_col))
-    return vectors.select(id_col).join(found, F.col(id_col) == F.col("id"), "left").select(
-        id_col,
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col(id_col)).alias("kept"),
+    alone = given.where("vector is null").select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component"))
+    return found.unionByName(alone).select(
+        F.col("id").alias(id_col), "n_links", F.col("component").alias("component_id"), (F.col("component") == F.col("id")).alias("kept")
     )

@@ -8,7 +8,6 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
+from ordersight.llm.words import kept_in_worker
 
 #: Distinct words whose ids a worker remembers; about 130 MB.
 REMEMBERED_WORDS = 700_000
@@ -121,10 +121,9 @@ class WordTokenizer:
             yield self.ids[places]
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a worker, which keeps its words from task to task."""
-    return WordTokenizer(path)
+    return kept_in_worker(WordTokenizer, path)
 
 
 def cut_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, length: int, end_id: int) -> DataFrame:

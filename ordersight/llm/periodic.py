@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.words import CODES, mix, spaced_words
+from ordersight.llm.words import codes_of, mix, spaced_words
 
 #: Words appended at a time, and words of short texts that are searched together.
 WORDS_AT_ONCE = 1 << 16
@@ -167,7 +167,7 @@ def runs_of(texts: list[list[bytes]], least: int) -> Iterator[np.ndarray]:
     """The runs of each text, given as its words. All are appended to one catcher, parted by words of their own."""
     ends = np.cumsum([len(words) + 1 for words in texts])
     # No word holds a space, so the words between texts equal no others.
-    parted = [np.append(CODES.of(words), np.uint64(xxhash.xxh64_intdigest(b" %d" % i))) for i, words in enumerate(texts)]
+    parted = [np.append(codes_of(words), np.uint64(xxhash.xxh64_intdigest(b" %d" % i))) for i, words in enumerate(texts)]
     codes = np.concatenate([np.empty(0, np.uint64), *parted])
     catcher = RunCatcher(least, max(map(len, texts), default=0))
     for at in range(0, len(codes), WORDS_AT_ONCE):

@@ -175,8 +175,14 @@ def simhash_groups(
 def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without near duplicates of a row with a smaller ``doc_id``.
 
-    Options are those of :func:`simhash_groups`. Rows without a ``doc_id`` stay.
+    Options are those of :func:`simhash_groups`. Rows without a ``doc_id`` stay;
+    of rows that share one, any one stays.
     """
-    groups = simhash_groups(docs, **options)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    ids = simhash_groups(docs, **options).where("doc_id is not null").groupBy("doc_id")
+    judged = stored(ids.agg(F.max(F.col("doc_id") != F.col("component_id")).alias("other"), F.count("*").alias("n")), "judged_ids")
+    kept = docs.join(judged.where("other").select("doc_id"), "doc_id", "left_anti")
+    repeated = judged.where("not other and n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each)

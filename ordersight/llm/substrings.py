@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.tables import stored
-from ordersight.llm.words import CODES, spaced_words, window_codes
+from ordersight.llm.words import codes_of, spaced_words, window_codes
 
 _OTHER_CODES = np.uint64(0x165667B19E3779F9)
 
@@ -49,7 +49,7 @@ def stretches(text: str | None, window: int, seed_words: int) -> tuple[np.ndarra
     The first and the last window of a run overlap, so their codes and ``n`` tell
     the whole text of the run.
     """
-    codes = CODES.of(spaced_words(text))
+    codes = codes_of(spaced_words(text))
     if len(codes) < window:
         return tuple(np.empty(0, np.int64) for _ in range(5))
     whole = window_codes(codes, window).view(np.int64)
@@ -77,7 +77,7 @@ def _boundary_windows(texts: DataFrame, unsettled: DataFrame, window: int) -> Da
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text, places in zip(batch["id"], batch["text"], batch["places"], strict=True):
-                codes = CODES.of(spaced_words(text))
+                codes = codes_of(spaced_words(text))
                 at = np.unique(np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in places]))
                 one, other = window_codes(codes, window), window_codes(codes * _OTHER_CODES, window)
                 at = at[at < len(one)]

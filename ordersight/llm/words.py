@@ -6,6 +6,9 @@ C, and only ASCII letters change case, whatever the locale.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 import numpy as np
 import xxhash
 
@@ -46,8 +49,26 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-#: One table for each Python worker.
-CODES = WordCodes()
+_T = TypeVar("_T")
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_in_worker(make: Callable[..., _T], *given) -> _T:
+    """``make(*given)``, kept by a Python worker from task to task until it is asked for something else.
+
+    Workers outlive jobs. As each holds one such table at a time, the steps of a
+    long run don't add up their memory.
+    """
+    key = (make, *given)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make(*given)
+    return _KEPT[key]
+
+
+def codes_of(words: list[bytes]) -> np.ndarray:
+    """XXH64 of each word."""
+    return kept_in_worker(WordCodes).of(words)
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:

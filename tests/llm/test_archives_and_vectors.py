@@ -20,6 +20,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert archives.archive_round_trip(table.where("false"), str(tmp_path)).count() == 0
 
 
+def test_repeated_rows_come_back_once_each(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://x/", "a" * 200) for i in (1, 1, 2)], "page_id int, url string, html string")
+    assert archives.archive_round_trip(pages, str(tmp_path)).count() == 3
+    vectors = spark.createDataFrame([(i, [1.0, float(i)], 0) for i in (1, 1, 9)], "vec_id int, embedding array<double>, label int")
+    got = neighbours.near_duplicate_vectors(vectors).orderBy("vec_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, True), (1, 1, 1, True), (9, 0, 9, True)]
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((40, 16))

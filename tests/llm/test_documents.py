@@ -47,6 +47,13 @@ def test_near_duplicates_match_all_pairs(docs, bucket_limit):
     assert {i: int(p, 16) for i, p in zip(got.doc_id, got.fingerprint, strict=True)} == prints
 
 
+def test_one_document_of_each_group_stays(docs, empty):
+    kept = [r.doc_id for r in simhash.keep_one_of_each_group(docs).collect()]
+    firsts = {r.component_id for r in simhash.simhash_groups(docs).where("doc_id is not null").collect()}
+    assert sorted(kept, key=str) == sorted([*firsts, None], key=str)
+    assert simhash.keep_one_of_each_group(empty).count() == 0
+
+
 def test_masks_hide_any_three_bits():
     masks = simhash.covering_masks(0, 3)
     for bits in np.random.default_rng(1).integers(0, 64, (500, 3)):

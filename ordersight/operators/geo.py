@@ -16,13 +16,13 @@ def zip_centroids(geo: DataFrame) -> DataFrame:
     )
 
 
-def geo_distance(rows: DataFrame, geo: DataFrame, fill_means: dict[str, float] | None = None) -> DataFrame:
-    """Add ``distance_km`` between the customer's and the seller's zip centroid.
+COORDINATES = ["_c_lat", "_c_lng", "_s_lat", "_s_lng"]
+
+
+def _with_coordinates(rows: DataFrame, geo: DataFrame) -> DataFrame:
+    """Add the centroids of the customer's and the seller's zip prefix.
 
-    The centroid table is computed once and joined twice (Spark reuses the
-    exchange). A missing coordinate takes the mean of that coordinate over the
-    rows that have one; pass ``fill_means`` to use values learned elsewhere
-    (for example on training rows only).
+    The centroid table is computed once and joined twice (Spark reuses the exchange).
     """
     cents = broadcast_if_small(zip_centroids(geo).select("zip_code_prefix", "lat", "lng"))
     cust = cents.select(
@@ -35,13 +35,23 @@ def geo_distance(rows: DataFrame, geo: DataFrame, fill_means: dict[str, float] |
         F.col("lat").alias("_s_lat"),
         F.col("lng").alias("_s_lng"),
     )
-    joined = rows.join(cust, "customer_zip_code_prefix", "left").join(sell, "seller_zip_code_prefix", "left")
-    coords = ["_c_lat", "_c_lng", "_s_lat", "_s_lng"]
-    if fill_means is None:
-        means = joined.agg(*[F.avg(c).alias(c) for c in coords]).first().asDict()
-    else:
-        means = fill_means
-    filled = [F.coalesce(F.col(c), F.lit(means.get(c))).alias(c) for c in coords]
+    return rows.join(cust, "customer_zip_code_prefix", "left").join(sell, "seller_zip_code_prefix", "left")
+
+
+def coordinate_means(rows: DataFrame, geo: DataFrame) -> dict[str, float | None]:
+    """Mean of each coordinate over the rows that have it, to stand in for missing ones."""
+    return _with_coordinates(rows, geo).agg(*[F.avg(c).alias(c) for c in COORDINATES]).first().asDict()
+
+
+def geo_distance(rows: DataFrame, geo: DataFrame, fill_means: dict[str, float | None] | None = None) -> DataFrame:
+    """Add ``distance_km`` between the customer's and the seller's zip centroid.
+
+    A missing coordinate takes its value in ``fill_means``; without these, the
+    means over ``rows`` (:func:`coordinate_means`).
+    """
+    means = coordinate_means(rows, geo) if fill_means is None else fill_means
+    joined = _with_coordinates(rows, geo)
+    filled = [F.coalesce(F.col(c), F.lit(means.get(c))).alias(c) for c in COORDINATES]
     out = joined.select(*rows.columns, *filled)
     dist = haversine_km(F.col("_c_lat"), F.col("_c_lng"), F.col("_s_lat"), F.col("_s_lng"))
-    return out.withColumn("distance_km", dist).drop(*coords)
+    return out.withColumn("distance_km", dist).drop(*COORDINATES)

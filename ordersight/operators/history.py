@@ -164,12 +164,18 @@ def seller_rolling_reviews(daily: DataFrame, window_days: int = 60) -> DataFrame
     ).withColumn("seller_recent_defect_rate", (F.col("bad_w") + 1) / (F.col("total_w") + 5))
 
 
+def mean_recent_rate(history: DataFrame) -> float | None:
+    """Mean rate over all seller-days, for orders whose seller has no recent history."""
+    return history.agg(F.avg("seller_recent_defect_rate").alias("m")).first()["m"]
+
+
 def asof_seller_rate(
     rows: DataFrame,
     history: DataFrame,
     tolerance_days: int = 60,
     ts_col: str = "order_purchase_timestamp",
     lag_days: int = 0,
+    mean_rate: float | None = None,
 ) -> DataFrame:
     """Point-in-time seller rate: the latest history day D (as midnight) with D <= t and t - D <= tolerance.
 
@@ -179,11 +185,12 @@ def asof_seller_rate(
     seller (its span) and one equi-join on (seller, day); no window runs over
     order rows, so a seller holding a third of all orders is split by AQE's
     skew-join handling like any other hot key. No match (or a null seller)
-    gives the mean rate over all history rows. ``lag_days`` moves history
+    gives ``mean_rate``, or else that over all history rows. ``lag_days`` moves history
     later, keeping reviews written later on the purchase day out of reach.
     """
     history = history.persist()
-    mean_rate = history.agg(F.avg("seller_recent_defect_rate").alias("m")).first()["m"]
+    if mean_rate is None:
+        mean_rate = mean_recent_rate(history)
     hist = history.select(
         "seller_id",
         F.date_add("review_day", lag_days).alias("_d"),

@@ -16,13 +16,16 @@ def parsed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_review_dates(tables["order_reviews"])
 
 
+FACT_TABLES = ["shop_orders", "order_reviews", "order_items", "shop_customers", "shop_sellers", "products", "category_names"]
+
+
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact table of the tables in ``data_dir``."""
-    t = load_tables(
-        spark,
-        data_dir,
-        ["shop_orders", "order_reviews", "order_items", "shop_customers", "shop_sellers", "products", "category_names"],
-    )
+    return fact_of(load_tables(spark, data_dir, FACT_TABLES))
+
+
+def fact_of(t: dict[str, DataFrame]) -> DataFrame:
+    """The order fact table of the given tables; without reviews, one row for each order."""
     reviews = parse_review_dates(t["order_reviews"]) if "order_reviews" in t else None
     return order_fact(
         t["shop_orders"],
@@ -37,9 +40,12 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered, reviewed fact rows with the bad-review target."""
-    return delivered_reviewed(build_fact(spark, data_dir)).withColumn(
-        "target", bad_review(F.col("review_score"))
-    )
+    return population_of(load_tables(spark, data_dir, FACT_TABLES))
+
+
+def population_of(t: dict[str, DataFrame]) -> DataFrame:
+    """:func:`population` of the given tables."""
+    return delivered_reviewed(fact_of(t)).withColumn("target", bad_review(F.col("review_score")))
 
 
 def split_population(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:

@@ -7,15 +7,16 @@ every row, so test rows never influence a lookup value.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions.features import calendar_columns, pricing_columns
 from ordersight.operators import geo, history, splits
-from ordersight.plans.common import parsed_reviews, population
+from ordersight.plans.common import FACT_TABLES, population_of
 from ordersight.session import written
-from ordersight.sources.tables import load_tables
+from ordersight.sources.tables import load_tables, parse_review_dates
 
 # The engineered order features a model may use, in their fixed order.
 PREDICTIVE_FEATURES = [
@@ -67,11 +68,12 @@ TRAINING_FEATURE_COLUMNS = ["order_id", "order_purchase_timestamp", "seller_id",
 
 @dataclass
 class TrainingFeatures:
-    """The feature table and the lookups fitted on its training rows."""
+    """The feature table, the lookups fitted on its training rows, and the means that stand in for missing values."""
 
     table: DataFrame
     seller_lookup: DataFrame
     route_lookup: DataFrame
+    stand_ins: dict
 
 
 DIAGNOSTIC_FACTS = [
@@ -84,19 +86,17 @@ DIAGNOSTIC_FACTS = [
 ]
 
 
-def engineer_features(
-    spark: SparkSession, data_dir: str, test_size: float = 0.2, window_days: int = 60, with_diagnostics: bool = False
-) -> TrainingFeatures:
-    """Delivered, reviewed orders -> predictive features, split by purchase time.
+def order_features(
+    rows: DataFrame, geolocation: DataFrame, seller_reviews: DataFrame, window_days: int = 60, stand_ins: dict | None = None
+) -> tuple[DataFrame, dict]:
+    """Add to fact rows what no training teaches: distance, calendar, prices and the seller's recent defect rate.
 
-    Adds calendar parts, distance, pricing features, the target and the
-    point-in-time seller defect rate; splits with the given test share; fits
-    seller and route history on train rows and applies both to every row.
-    With ``with_diagnostics`` the after-the-fact delivery facts are kept too.
+    ``seller_reviews`` has each review once for each seller of its order. Also returns the means that stand in for missing coordinates and rates.
+    Pass those of an earlier call as ``stand_ins`` to use them again; each row
+    then depends on no other.
     """
-    t = load_tables(spark, data_dir, ["geolocation", "order_items"])
-    pop = population(spark, data_dir).persist()
-    pop = geo.geo_distance(pop, t["geolocation"])
+    means = stand_ins["coordinates"] if stand_ins else geo.coordinate_means(rows, geolocation)
+    rows = geo.geo_distance(rows, geolocation, means)
     cal = calendar_columns(F.col("order_purchase_timestamp"))
     price = pricing_columns(
         F.col("total_price"),
@@ -105,22 +105,58 @@ def engineer_features(
         F.col("product_description_lenght"),
         F.col("product_weight_g"),
     )
-    pop = pop.select("*", *[c.alias(n) for n, c in cal.items()], *[c.alias(n) for n, c in price.items()])
-    pop = history.seller_recent_defect_rate(pop, parsed_reviews(spark, data_dir), t["order_items"], window_days)
+    rows = rows.select("*", *[c.alias(n) for n, c in cal.items()], *[c.alias(n) for n, c in price.items()])
+    daily = history.zero_fill_days(history.daily_review_counts(seller_reviews))
+    rates = history.seller_rolling_reviews(daily, window_days).persist()
+    mean_rate = stand_ins["recent_defect_rate"] if stand_ins else history.mean_recent_rate(rates)
+    rows = history.asof_seller_rate(rows, rates, window_days, mean_rate=mean_rate)
+    return rows, {"coordinates": means, "recent_defect_rate": mean_rate}
+
+
+def engineer_features(spark: SparkSession, data_dir: str, **options) -> TrainingFeatures:
+    """:func:`features_of` the tables in ``data_dir``."""
+    tables = load_tables(spark, data_dir, [*FACT_TABLES, "geolocation"])
+    return features_of(population_of(tables), tables["geolocation"], seller_reviews_of(tables), **options)
+
+
+def seller_reviews_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each review once for each seller of its order."""
+    return history.reviews_by_seller(parse_review_dates(tables["order_reviews"]), tables["order_items"])
+
+
+def features_of(
+    population: DataFrame,
+    geolocation: DataFrame,
+    seller_reviews: DataFrame,
+    test_size: float = 0.2,
+    window_days: int = 60,
+    with_diagnostics: bool = False,
+    cut: datetime | None = None,
+) -> TrainingFeatures:
+    """Delivered, reviewed orders -> predictive features, split by purchase time.
+
+    Adds calendar parts, distance, pricing features, the target and the
+    point-in-time seller defect rate; splits at ``cut``, or else by the test share; fits
+    seller and route history on train rows and applies both to every row.
+    With ``with_diagnostics`` the after-the-fact delivery facts are kept too.
+    """
+    base = population.persist()
+    pop, stand_ins = order_features(base, geolocation, seller_reviews, window_days)
     if with_diagnostics:
         from ordersight.plans.orders import diagnostic_columns
 
         pop = diagnostic_columns(pop)
     # Cut the long join-and-window lineage once: later fits run many small jobs on these rows.
     pop = written(pop, "population")
-    split = splits.temporal_split(pop, test_size=test_size)
+    base.unpersist()
+    split = splits.temporal_split(pop, test_size=test_size, cut=cut)
     train = split.where(F.col("split") == "train")
     seller_lookup = history.fit_seller_history(train).persist()
     route_lookup = history.fit_route_stats(train).persist()
     table = history.apply_route_stats(history.apply_seller_history(split, seller_lookup), route_lookup)
     extra = DIAGNOSTIC_FACTS if with_diagnostics else []
     table = written(table.select(*TRAINING_FEATURE_COLUMNS, *extra), "feature_table")
-    return TrainingFeatures(table, seller_lookup, route_lookup)
+    return TrainingFeatures(table, seller_lookup, route_lookup, stand_ins)
 
 
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,9 @@ class FittedState:
     high_cut: float
     low_cut: float
     manifest: dict
+    seller_lookup: DataFrame
+    route_lookup: DataFrame
+    stand_ins: dict
 
     @property
     def all_features(self) -> list[str]:
@@ -132,7 +135,11 @@ class PreparedRows:
 
 def fit_prepared(spark: SparkSession, data_dir: str) -> PreparedRows:
     """Build the features of the tables in ``data_dir`` and prepare them; fits no model."""
-    feats = engineer_features(spark, data_dir)
+    return prepare_features(engineer_features(spark, data_dir))
+
+
+def prepare_features(feats: TrainingFeatures) -> PreparedRows:
+    """Prepare a feature table with values learned on its training rows."""
     prep = prepare.fit_preparation(feats.table.where(F.col("split") == "train"), prepare.PREDICTIVE)
     table = written(prepare_rows(feats.table, prep), "prepared_rows")
     return PreparedRows(
@@ -192,7 +199,7 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10) -> Traini
         "red_precision": red_precision,
         "saved_at": datetime.now(timezone.utc).isoformat(),
     }
-    state = FittedState(prep, inputs, cluster_inputs, km, mapping, clf, iso, best["threshold"], high, low, manifest)
+    state = FittedState(prep, inputs, cluster_inputs, km, mapping, clf, iso, best["threshold"], high, low, manifest, feats.seller_lookup, feats.route_lookup, feats.stand_ins)
     report = {
         "high_risk_cut": high,
         "low_risk_cut": low,
@@ -220,12 +227,14 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10) -> Traini
 
 
 def save_state(state: FittedState, path: str) -> None:
-    """Write every fitted part plus a JSON manifest with the save time."""
+    """Write every fitted part, seller and route history among them, plus a JSON manifest with the save time."""
     from ordersight.sources.manifest import write_json_record, write_manifest
 
     state.kmeans.write().save(f"{path}/segments")
     state.classifier.write().save(f"{path}/classifier")
     state.isotonic.write().save(f"{path}/calibration")
+    state.seller_lookup.write.parquet(f"{path}/seller_history")
+    state.route_lookup.write.parquet(f"{path}/route_stats")
     meta = {
         "prep": state.prep.to_json(),
         "inputs": state.inputs,
@@ -234,6 +243,7 @@ def save_state(state: FittedState, path: str) -> None:
         "threshold": state.threshold,
         "high_cut": state.high_cut,
         "low_cut": state.low_cut,
+        "stand_ins": state.stand_ins,
         "saved_at": datetime.now(timezone.utc).isoformat(),
     }
     write_json_record(f"{path}/state", meta)
@@ -258,6 +268,9 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
         float(meta["high_cut"]),
         float(meta["low_cut"]),
         manifest,
+        spark.read.parquet(f"{path}/seller_history"),
+        spark.read.parquet(f"{path}/route_stats"),
+        meta["stand_ins"],
     )
 
 

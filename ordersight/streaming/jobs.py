@@ -5,13 +5,12 @@ folder and can be stopped and restarted at any point:
 
 * Upload scoring is a stateless projection into a Parquet file sink, which
   records committed files in its own log, so every row lands exactly once.
-* Seller-day review counts are a streaming aggregation with no watermark (a
-  review that arrives months late still counts; the state holds one row per
-  seller-day, the size of the result itself). Each micro-batch writes the
-  changed seller-days into a folder named by its batch id, so replaying a
-  batch after a failure overwrites rather than duplicates; the current table
-  is the latest version of each seller-day, zero-filled between a seller's
-  first and last review day.
+* Seller-day review counts are a streaming aggregation with no watermark, as a
+  review that arrives months late still counts. Spark keeps its state as a keyed
+  table of one row per seller-day: each micro-batch updates the rows it changes
+  in place, a replayed batch starts from the version before it, and versions no
+  longer needed are cleaned up. The job's result is read from that table, so no
+  run reads what earlier batches wrote.
 """
 
 from __future__ import annotations
@@ -99,39 +98,29 @@ def review_day_counts(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def start_review_counts(stream: DataFrame, items: DataFrame, changes_dir: str, checkpoint: str):
-    """Start the seller-day counting stream; each batch writes its changed seller-days under ``changes_dir``."""
-    pairs = items.select("order_id", "seller_id").distinct()
-    counts = review_day_counts(stream, pairs)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{changes_dir}/batch_id={batch_id}"
-        )
-
+def start_review_counts(stream: DataFrame, items: DataFrame, checkpoint: str):
+    """Start the seller-day counting stream, whose table is kept under ``checkpoint``."""
+    counts = review_day_counts(stream, items.select("order_id", "seller_id").distinct())
+    # The table is the stream's own state, so nothing is written besides.
     return (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.format("noop")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_review_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The latest count of each seller-day across all written batches, zero-filled."""
-    changes = spark.read.parquet(changes_dir)
-    latest = changes.groupBy("seller_id", "review_day").agg(
-        F.max_by(F.struct("bad_reviews", "total_reviews"), "batch_id").alias("v")
-    ).select("seller_id", "review_day", "v.bad_reviews", "v.total_reviews")
-    return zero_fill_days(latest)
+def current_review_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The seller-day table as of the last finished batch, zero-filled between a seller's first and last review day."""
+    counts = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    return zero_fill_days(counts.toDF("seller_id", "review_day", "bad_reviews", "total_reviews"))
 
 
 def stream_seller_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-seller daily review counts current from the review table read as a stream."""
     items = load_tables(spark, data_dir, ["order_items"])["order_items"]
-    base = state_dir(spark, data_dir, "streams/seller_daily_reviews")
+    checkpoint = f"{state_dir(spark, data_dir, 'streams/seller_daily_reviews')}/checkpoint"
     stream = read_table_stream(spark, data_dir, "order_reviews", ORDER_REVIEWS)
-    q = start_review_counts(stream, items, f"{base}/changes", f"{base}/checkpoint")
-    _run_to_end(q)
-    return current_review_counts(spark, f"{base}/changes")
+    _run_to_end(start_review_counts(stream, items, checkpoint))
+    return current_review_counts(spark, checkpoint)

@@ -38,13 +38,13 @@ def test_review_counts_survive_restarts(spark, small_dir):
     incoming = os.path.join(work, "in")
     os.makedirs(incoming)
     items = spark.read.parquet(os.path.join(small_dir, "order_items.parquet"))
-    changes, ckpt = os.path.join(work, "changes"), os.path.join(work, "ckpt")
+    ckpt = os.path.join(work, "ckpt")
     for batch in (parts[:1], parts[1:3], parts[3:], []):
         for p in batch:
             shutil.copy(p, incoming)
         stream = spark.readStream.schema(ORDER_REVIEWS).option("maxFilesPerTrigger", 1).parquet(incoming)
-        jobs.start_review_counts(stream, items, changes, ckpt).awaitTermination()
-    got = jobs.current_review_counts(spark, changes)
+        jobs.start_review_counts(stream, items, ckpt).awaitTermination()
+    got = jobs.current_review_counts(spark, ckpt)
     reviews = parse_review_dates(spark.read.schema(ORDER_REVIEWS).parquet(os.path.join(small_dir, "order_reviews.parquet")))
     want = history.seller_daily_reviews(reviews, items)
     assert_same_rows(got.select("seller_id", "review_day", "bad_reviews", "total_reviews"), want.toPandas())

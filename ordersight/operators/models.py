@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.operators import metrics
@@ -388,6 +388,19 @@ def fit_isotonic(valid_scored: DataFrame, margin_col: str = "margin", label_col:
     )
 
 
+def fit_sigmoid(valid_scored: DataFrame, margin_col: str = "margin", label_col: str = "target") -> tuple[float, float]:
+    """``a`` and ``b`` under which 1 / (1 + exp(-(a margin + b))) makes the labels most likely."""
+    vectors = VectorAssembler(inputCols=[margin_col], outputCol="_margin").transform(valid_scored)
+    model = LogisticRegression(featuresCol="_margin", labelCol=label_col, maxIter=1000, tol=1e-9).fit(vectors)
+    return float(model.coefficients[0]), float(model.intercept)
+
+
+def sigmoid_calibrated(curve: tuple[float, float], margin: Column) -> Column:
+    """Probability that a fitted sigmoid gives to a margin."""
+    a, b = curve
+    return 1 / (1 + F.exp(-(a * margin + b)))
+
+
 def calibrated(iso_model, scored: DataFrame, margin_col: str = "margin", out: str = "risk_score") -> DataFrame:
     """Apply an isotonic map (linear between fitted points, clipped beyond the ends)."""
     return iso_model.setFeaturesCol(margin_col).setPredictionCol(out).transform(scored)

@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators import metrics, models, prepare, segments
+from ordersight.operators.splits import tail_holdout
 from ordersight.plans.features import engineer_features
 from ordersight.plans.training import (
     CLUSTER_FLAGS,
@@ -33,6 +34,7 @@ SPEC_BY_NAME = {
     "random_forest": models.RANDOM_FOREST,
     "boosted_trees": models.BOOSTED_TREES,
 }
+CALIBRATIONS = ["none", "isotonic", "sigmoid"]
 
 
 def _train_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +272,27 @@ def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return row
 
 
+def compare_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score of raw, isotonic and sigmoid probabilities, on the rows that fitted the maps and on later orders."""
+    rows = fit_prepared(spark, data_dir)
+    ranked = tail_holdout(_train_vectors(rows), positioned=True)
+    model = models.fit_classifier(ranked.where("role = 'fit'"), models.LOGISTIC)
+    validation = models.positive_margin(model, ranked.where("role = 'validation'")).persist()
+    isotonic, curve = models.fit_isotonic(validation), models.fit_sigmoid(validation)
+
+    def briers(part: DataFrame) -> Row:
+        chances = models.calibrated(isotonic, part, out="isotonic").select(
+            "target", "isotonic", F.col("score").alias("none"), models.sigmoid_calibrated(curve, F.col("margin")).alias("sigmoid")
+        )
+        return chances.agg(F.count("*").alias("n"), *[F.avg(F.pow(F.col(m) - F.col("target"), 2)).alias(m) for m in CALIBRATIONS]).first()
+
+    seen, later = briers(validation), briers(models.positive_margin(model, models.assemble(rows.test(), rows.inputs)))
+    return spark.createDataFrame(
+        [(m, seen["n"], later["n"], seen[m], later[m]) for m in CALIBRATIONS],
+        "method string, validation_rows bigint, test_rows bigint, brier_validation double, brier_test double",
+    )
+
+
 def hybrid_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression plus segment flags, isotonic calibration and F2 threshold on recent rows."""
     rep = train(spark, data_dir).report

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,36 @@ from ordersight.llm import decontamination, language, packing, secrets, simhash
 from ordersight.llm.tables import stored
 
 
+#: Texts that pass between Spark and Python at once. Spark's own 10,000 take much memory on both sides.
+TEXTS_AT_ONCE = 1024
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """A stage under which the session hands texts to Python ``TEXTS_AT_ONCE`` at a time."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach."""
     return language.keep_identified(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
     return simhash.keep_one_of_each_group(docs, shingle_words=3, distance=3)
 
 
+@in_small_batches
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the ``benchmark`` table out of the texts."""
     cut = decontamination.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), width=10)
@@ -32,6 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _counted(secrets.redact_secrets(docs))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2,048."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.tables import stored
+from ordersight.llm.tables import set_aside, stored
 from ordersight.llm.words import codes_of, plain_words, window_codes
 
 #: Benchmark windows in one broadcast set; about 100 MB in a Python worker.
@@ -204,7 +204,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     clean = F.when(F.size(cuts) > 0, F.aggregate(cuts, start, step, finish)).otherwise(text)
-    marked = with_hits(docs, benchmark, text_col=text_col, **options)
+    given, columns = set_aside(docs, "hits")
+    marked = with_hits(given, benchmark, text_col=text_col, **options)
     first, last = F.get("hits.starts", F.lit(0)), F.get("hits.ends", F.lit(0))
     whole = F.coalesce((first == 0) & (last == F.col("hits.n_words")), F.lit(False))
-    return marked.where(~whole).withColumn(text_col, clean).select(docs.columns)
+    return marked.where(~whole).withColumn(text_col, clean).select(*columns)

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.llm.tables import set_aside
+
 #: Known forms in the order in which spans with one start are listed: kind, pattern,
 #: the group whose length counts and the length it needs.
 KNOWN_FORMS = [
@@ -212,4 +214,5 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", placeholder: str = "
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, finish)).otherwise(text)
-    return with_secrets(docs, text_col, rate).withColumn(text_col, clean).select(docs.columns)
+    given, columns = set_aside(docs, "secrets")
+    return with_secrets(given, text_col, rate).withColumn(text_col, clean).select(*columns)

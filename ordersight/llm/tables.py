@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ordersight.session import fresh_dir
 
@@ -16,3 +17,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_aside(df: DataFrame, name: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with the name free for a working column, and the columns that give it back as it was."""
+    aside = f"{name}_as_given"
+    return df.withColumnRenamed(name, aside), [F.col(aside).alias(name) if c == name else F.col(c) for c in df.columns]

@@ -195,3 +195,13 @@ def test_empty_tables_give_empty_results(spark, empty):
         scoring.score_texts(empty, F.lit(False)),
     ):
         assert result.count() == 0
+
+
+def test_columns_named_like_working_ones_stay(spark):
+    # A password and a benchmark passage made up for this test.
+    rows = spark.createDataFrame([(1, "password: Zx81kQ99pp and tea", 7, "mine")], "doc_id int, text string, hits int, secrets string")
+    (clean,) = secrets.redact_secrets(rows).collect()
+    assert (clean.hits, clean.secrets) == (7, "mine") and "Zx81kQ99pp" not in clean.text
+    passages = spark.createDataFrame([("a", "and tea")], "item_id string, text string")
+    (cut,) = decontamination.remove_passages(rows, passages).collect()
+    assert (cut.hits, cut.secrets) == (7, "mine") and "tea" not in cut.text

@@ -8,6 +8,7 @@ a fold never trains on rows later than its validation rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import threading
@@ -32,6 +33,7 @@ from ordersight.operators import metrics
 from ordersight.operators.splits import fold_bounds
 
 SEED = 42
+DEEPEST = 30  # levels that an MLlib tree can have
 
 
 def assemble(df: DataFrame, inputs: list[str], out: str = "features") -> DataFrame:
@@ -89,17 +91,19 @@ def make_estimator(spec: ModelSpec, weight_sum: float, label_col: str = "target"
     if spec.kind == "random_forest":
         return RandomForestClassifier(
             numTrees=spec.num_trees,
-            maxDepth=min(spec.max_depth, 30),
+            maxDepth=min(spec.max_depth, DEEPEST),
             minInstancesPerNode=spec.min_leaf,
             featureSubsetStrategy="sqrt",
             seed=spec.seed,
+            # Deep forests are large; keeping each row's place saves sending them out at every level.
+            cacheNodeIds=spec.max_depth > 10,
             **common,
         )
     if spec.kind == "boosted_trees":
         return GBTClassifier(
             maxIter=spec.max_iter,
             stepSize=spec.step_size,
-            maxDepth=min(spec.max_depth, 30),
+            maxDepth=min(spec.max_depth, DEEPEST),
             subsamplingRate=spec.subsample,
             featureSubsetStrategy=str(spec.colsample) if spec.colsample < 1.0 else "all",
             minInstancesPerNode=spec.min_leaf,
@@ -142,20 +146,32 @@ def useful_rounds(
     first_rounds: int = 60,
     label_col: str = "target",
 ) -> int:
-    """Boosting rounds after which the loss on the latest 15% of rows stops falling.
+    """Boosting rounds after which the loss on the latest 15% of rows stops falling."""
+    n = positioned.count()
+    cut = n - int(math.floor(0.15 * n))
+    early, late = positioned.where(F.col("position") < cut), positioned.where(F.col("position") >= cut)
+    return rounds_watching(early, late, spec, deadline, first_rounds, label_col)
+
+
+def rounds_watching(
+    train: DataFrame,
+    watched_rows: DataFrame,
+    spec: ModelSpec,
+    deadline: float | None = None,
+    first_rounds: int = 60,
+    label_col: str = "target",
+) -> int:
+    """Boosting rounds on ``train`` after which the loss on ``watched_rows`` stops falling.
 
     A boosted model of n rounds starts with the trees of every shorter one, so the
     losses of all round counts come from one fit. If they still fall near its end,
     twice as many rounds are fitted, up to ``spec.max_iter``.
     """
-    n = positioned.count()
-    cut = n - int(math.floor(0.15 * n))
-    watched = persist(with_class_weights(positioned.where(F.col("position") >= cut), label_col))
+    watched = persist(with_class_weights(watched_rows, label_col))
     rounds = min(first_rounds, spec.max_iter)
     try:
         while True:
-            early = positioned.where(F.col("position") < cut)
-            model = fit_before(early, replace(spec, max_iter=rounds), deadline, label_col)
+            model = fit_before(train, replace(spec, max_iter=rounds), deadline, label_col)
             best, settled = rounds_until_no_gain(model.evaluateEachIteration(watched), spec.patience)
             if settled or rounds == spec.max_iter:
                 return best
@@ -203,12 +219,18 @@ def fold_metrics(scored: DataFrame, score_col: str = "score", label_col: str = "
 
 
 def time_series_cv(
-    positioned: DataFrame, spec: ModelSpec, k: int = 5, label_col: str = "target", parallelism: int = 5
+    positioned: DataFrame,
+    spec: ModelSpec,
+    k: int = 5,
+    label_col: str = "target",
+    parallelism: int = 5,
+    watch_validation: bool = False,
 ) -> list[dict]:
     """Fit and score each of k expanding folds; ``positioned`` has a 0-based ``position``.
 
     Folds are independent, so up to ``parallelism`` of them are fitted as
-    concurrent Spark jobs.
+    concurrent Spark jobs. With ``watch_validation``, boosting keeps the rounds that
+    suit the fold's validation rows best, not the latest of its training rows.
     """
     n = positioned.count()
 
@@ -216,10 +238,15 @@ def time_series_cv(
         fold, first, last = bounds
         train = positioned.where(F.col("position") < first)
         valid = positioned.where((F.col("position") >= first) & (F.col("position") <= last))
-        model = fit_in_time_order(train, spec, label_col=label_col)
+        if watch_validation and spec.patience is not None:
+            rounds = rounds_watching(train, valid, spec, first_rounds=2 * spec.patience, label_col=label_col)
+            model = fit_classifier(train, replace(spec, max_iter=rounds), label_col)
+        else:
+            model = fit_in_time_order(train, spec, label_col=label_col)
         scored = positive_probability(model, valid)
         m = fold_metrics(scored, "score", label_col)
         m.update(fold=fold, train_rows=first, validation_rows=last - first + 1)
+        m.update(rounds=model.getNumTrees if spec.kind == "boosted_trees" else None)
         return m
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
@@ -242,6 +269,20 @@ def cv_summary_rows(folds: list[dict]) -> list[tuple]:
     return rows
 
 
+def ranked_models(
+    positioned: DataFrame, specs: dict[str, ModelSpec], k: int = 5, watch_validation: bool = False
+) -> list[dict]:
+    """Fold means of each named model, highest mean AUC first, equal ones by name."""
+    board = []
+    for name, spec in specs.items():
+        folds = time_series_cv(positioned, spec, k, watch_validation=watch_validation)
+        means = dict(zip(["auc", "f1", "f2", "precision", "recall"], cv_summary_rows(folds)[-1][3:]))
+        rounds = sum(f["rounds"] for f in folds) / len(folds) if spec.kind == "boosted_trees" else None
+        board.append(dict(model=name, **means, rounds=rounds))
+    board.sort(key=lambda row: (-(row["auc"] if row["auc"] is not None else float("-inf")), row["model"]))
+    return [dict(row, rank=i + 1) for i, row in enumerate(board)]
+
+
 LOGISTIC_C_GRID = [10 ** (-4 + 8 * i / 19) for i in range(20)]
 
 
@@ -258,6 +299,64 @@ def mean_cv_auc(positioned: DataFrame, spec: ModelSpec, k: int) -> float | None:
     return sum(vals) / len(vals) if vals else None
 
 
+FOREST_SPACE = {
+    "num_trees": [100, 200, 300],
+    "max_depth": [10, 20, 30, None],
+    "min_leaf": [1, 2, 4],
+    "min_split": [2, 5, 10],
+}
+
+
+def draw_forest_trials(n_iter: int = 20, seed: int = SEED) -> list[dict]:
+    """Distinct seeded draws from :data:`FOREST_SPACE`; no ``max_depth`` means unlimited."""
+    space = [dict(zip(FOREST_SPACE, values)) for values in itertools.product(*FOREST_SPACE.values())]
+    return random.Random(seed).sample(space, min(n_iter, len(space)))
+
+
+def forest_spec(num_trees: int, max_depth: int | None, min_leaf: int, min_split: int) -> ModelSpec:
+    """A forest under MLlib's own limits.
+
+    MLlib has no fewest rows for a split. Leaves of at least half as many rows keep
+    smaller nodes whole; they also rule out very uneven splits of larger ones.
+    Unlimited depth means as deep as MLlib can grow a tree.
+    """
+    return ModelSpec(
+        "random_forest",
+        num_trees=num_trees,
+        max_depth=DEEPEST if max_depth is None else max_depth,
+        min_leaf=max(min_leaf, math.ceil(min_split / 2)),
+    )
+
+
+def score_settings(positioned: DataFrame, specs: list[ModelSpec], k: int = 3, at_once: int = 4) -> list[float | None]:
+    """Mean AUC of each of ``specs`` over k expanding folds.
+
+    Settings don't depend on each other, so ``at_once`` of them run side by side.
+    Equal ones are fitted once.
+    """
+    distinct = [spec for i, spec in enumerate(specs) if spec not in specs[:i]]
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        aucs = list(pool.map(lambda spec: mean_cv_auc(positioned, spec, k), distinct))
+    return [aucs[distinct.index(spec)] for spec in specs]
+
+
+def search_logistic(positioned: DataFrame, n_iter: int = 20, k: int = 3) -> list[dict]:
+    """Trials of seeded (C, penalty) draws with their mean AUC over k expanding folds."""
+    draws = [{"c_value": c, "penalty": penalty} for c, penalty in draw_logistic_trials(n_iter)]
+    return _trials(positioned, draws, [ModelSpec("logistic", **draw) for draw in draws], k, 4)
+
+
+def search_forest(positioned: DataFrame, n_iter: int = 20, k: int = 3) -> list[dict]:
+    """Trials of seeded forest settings with their mean AUC over k expanding folds."""
+    draws = draw_forest_trials(n_iter)
+    return _trials(positioned, draws, [forest_spec(**draw) for draw in draws], k, 8)
+
+
+def _trials(positioned: DataFrame, draws: list[dict], specs: list[ModelSpec], k: int, at_once: int) -> list[dict]:
+    aucs = score_settings(positioned, specs, k, at_once)
+    return [dict(trial=i, **draw, mean_auc=auc, spec=spec) for i, (draw, spec, auc) in enumerate(zip(draws, specs, aucs))]
+
+
 def draw_boosting_trials(n_trials: int = 30, seed: int = SEED) -> list[dict]:
     """Seeded draws: rate log-uniform 0.01-0.2, depth 5-15, row/column fraction 0.5-1, min leaf 20-100."""
     rng = random.Random(seed)
@@ -377,8 +476,9 @@ def best_trial(trials: list[dict]) -> dict:
 
 
 def refit_trial(rows: DataFrame, trial: dict):
-    """Refit a search trial's settings on all ``rows`` for the mean number of rounds of its folds."""
-    return fit_classifier(rows, replace(trial["spec"], max_iter=trial["rounds"]))
+    """Refit a search trial's settings on all ``rows``; boosting, for the mean number of rounds of its folds."""
+    spec = trial["spec"]
+    return fit_classifier(rows, replace(spec, max_iter=trial["rounds"]) if "rounds" in trial else spec)
 
 
 def fit_isotonic(valid_scored: DataFrame, margin_col: str = "margin", label_col: str = "target"):

@@ -8,7 +8,6 @@ train all of it.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,11 @@ SPEC_BY_NAME = {
     "random_forest": models.RANDOM_FOREST,
     "boosted_trees": models.BOOSTED_TREES,
 }
+SEARCHED = {
+    "logistic": "c_value double, penalty string",
+    "random_forest": "num_trees int, max_depth int, min_leaf int, min_split int",
+    "boosted_trees": "learning_rate double, max_depth int, subsample double, colsample double, min_leaf int",
+}
 CALIBRATIONS = ["none", "isotonic", "sigmoid"]
 
 
@@ -147,14 +151,14 @@ def validate_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_vectors(rows: PreparedRows) -> DataFrame:
+def train_vectors(rows: PreparedRows) -> DataFrame:
     """Training rows with their feature vector and time position."""
     return models.assemble(rows.positioned_train(), rows.inputs)
 
 
 def _fit_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = fit_prepared(spark, data_dir)
-    train_vec = _train_vectors(rows)
+    train_vec = train_vectors(rows)
     model = models.fit_in_time_order(train_vec, SPEC_BY_NAME[name])
     scored = models.positive_probability(model, models.assemble(rows.test(), rows.inputs)).persist()
     auc = metrics.roc_auc(scored, "score").first()["auc"]
@@ -185,50 +189,49 @@ CV_SCHEMA = (
 
 def time_series_cv(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five expanding time-ordered folds of the logistic model, plus their means (fold -1)."""
-    folds = models.time_series_cv(_train_vectors(fit_prepared(spark, data_dir)), models.LOGISTIC, k)
+    folds = models.time_series_cv(train_vectors(fit_prepared(spark, data_dir)), models.LOGISTIC, k)
     return spark.createDataFrame(models.cv_summary_rows(folds), CV_SCHEMA)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Logistic regression, random forest and boosted trees ranked by mean fold AUC."""
-    train_vec = _train_vectors(fit_prepared(spark, data_dir))
-    rows = []
-    for name, spec in SPEC_BY_NAME.items():
-        folds = models.time_series_cv(train_vec, spec, k)
-        means = models.cv_summary_rows(folds)[-1]
-        rows.append((name, *means[3:]))
-    rows.sort(key=lambda r: (-(r[1] if r[1] is not None else float("-inf")), r[0]))
-    ranked = [(*r, i + 1) for i, r in enumerate(rows)]
+    board = models.ranked_models(train_vectors(fit_prepared(spark, data_dir)), SPEC_BY_NAME, k)
     return spark.createDataFrame(
-        ranked,
+        [(r["model"], r["auc"], r["f1"], r["f2"], r["precision"], r["recall"], r["rank"]) for r in board],
         "model string, mean_auc double, mean_f1 double, mean_f2 double, mean_precision double, mean_recall double, rank int",
     )
 
 
 def _fit_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fit and validation rows of the tail holdout: the latest floor(0.15 n) train rows validate."""
-    train_vec = _train_vectors(fit_prepared(spark, data_dir))
+    train_vec = train_vectors(fit_prepared(spark, data_dir))
     n = train_vec.count()
     n_fit = n - int(math.floor(0.15 * n))
     return train_vec.where(F.col("position") < n_fit), train_vec.where(F.col("position") >= n_fit)
 
 
+def trials_table(spark: SparkSession, trials: list[dict], settings: str) -> DataFrame:
+    """One row for each search trial: its ``settings`` (a schema), its mean AUC and whether it is the best."""
+    best = models.best_trial(trials)["trial"]
+    names = [column.split()[0] for column in settings.split(", ")]
+    rows = [(t["trial"], *[t[name] for name in names], t["mean_auc"], t["trial"] == best) for t in trials]
+    return spark.createDataFrame(rows, f"trial int, {settings}, mean_auc double, is_best boolean")
+
+
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, k: int = 3) -> DataFrame:
     """20 seeded (C, penalty) draws scored by three-fold time-ordered AUC on the fit rows; best refitted."""
     fit_rows, _ = _fit_rows(spark, data_dir)
-    draws = list(enumerate(models.draw_logistic_trials(n_iter)))
+    trials = models.search_logistic(fit_rows, n_iter, k)
+    models.refit_trial(fit_rows, models.best_trial(trials))
+    return trials_table(spark, trials, SEARCHED["logistic"])
 
-    def score(trial):
-        i, (c, pen) = trial
-        return (i, c, pen, models.mean_cv_auc(fit_rows, models.ModelSpec("logistic", c_value=c, penalty=pen), k))
 
-    # Trials are independent; a few run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        trials = list(pool.map(score, draws))
-    best = max(trials, key=lambda t: (t[3] if t[3] is not None else float("-inf"), -t[0]))
-    models.fit_classifier(fit_rows, models.ModelSpec("logistic", c_value=best[1], penalty=best[2]))
-    rows = [(t[0], float(t[1]), t[2], t[3], t[0] == best[0]) for t in trials]
-    return spark.createDataFrame(rows, "trial int, c_value double, penalty string, mean_auc double, is_best boolean")
+def tune_random_forest(spark: SparkSession, data_dir: str, n_iter: int = 20, k: int = 3) -> DataFrame:
+    """20 seeded forest settings scored by three-fold time-ordered AUC on the fit rows; best refitted."""
+    fit_rows, _ = _fit_rows(spark, data_dir)
+    trials = models.search_forest(fit_rows, n_iter, k)
+    models.refit_trial(fit_rows, models.best_trial(trials))
+    return trials_table(spark, trials, SEARCHED["random_forest"])
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 30, time_limit_s: float = 300.0) -> DataFrame:
@@ -237,24 +240,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, n_trials: int = 30, t
     trials = models.tune_boosted_trees(fit_rows, n_trials, time_limit_s)
     best = models.best_trial(trials)
     models.refit_trial(fit_rows, best)
-    rows = [
-        (
-            t["trial"],
-            t["learning_rate"],
-            t["max_depth"],
-            t["subsample"],
-            t["colsample"],
-            t["min_leaf"],
-            t["mean_auc"],
-            t["trial"] == best["trial"],
-        )
-        for t in trials
-    ]
-    return spark.createDataFrame(
-        rows,
-        "trial int, learning_rate double, max_depth int, subsample double, colsample double, min_leaf int,"
-        " mean_auc double, is_best boolean",
-    )
+    return trials_table(spark, trials, SEARCHED["boosted_trees"])
 
 
 def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +261,7 @@ def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier score of raw, isotonic and sigmoid probabilities, on the rows that fitted the maps and on later orders."""
     rows = fit_prepared(spark, data_dir)
-    ranked = tail_holdout(_train_vectors(rows), positioned=True)
+    ranked = tail_holdout(train_vectors(rows), positioned=True)
     model = models.fit_classifier(ranked.where("role = 'fit'"), models.LOGISTIC)
     validation = models.positive_margin(model, ranked.where("role = 'validation'")).persist()
     isotonic, curve = models.fit_isotonic(validation), models.fit_sigmoid(validation)
@@ -326,7 +312,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs ranked by the random forest's normalised impurity decrease."""
     rows = fit_prepared(spark, data_dir)
-    model = models.fit_classifier(_train_vectors(rows), models.RANDOM_FOREST)
+    model = models.fit_classifier(train_vectors(rows), models.RANDOM_FOREST)
     imp = model.featureImportances.toArray()
     pairs = sorted(zip(rows.inputs, [float(x) for x in imp]), key=lambda p: (-p[1], p[0]))
     return spark.createDataFrame(

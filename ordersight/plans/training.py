@@ -219,9 +219,7 @@ def train(spark: SparkSession, data_dir: str, kmeans_starts: int = 10) -> Traini
     path = f"{home}/{uuid.uuid4().hex}"
     save_state(state, path)
     test_scored.select("order_id", "risk_score", "cluster", "target").write.parquet(f"{path}/scored_test")
-    # Listed last, so that only complete models are ever found.
-    entry = spark.createDataFrame([(path, datetime.now(timezone.utc).isoformat())], SAVED_MODELS)
-    entry.write.mode("append").parquet(f"{home}/saved")
+    list_saved(spark, home, path)
     run.saved_path = path
     return run
 
@@ -274,10 +272,16 @@ def load_state(spark: SparkSession, path: str) -> FittedState:
     )
 
 
-def latest_model(spark: SparkSession, data_dir: str) -> str | None:
-    """Folder of the model last saved for ``data_dir``, by any application; None if there is none."""
+def list_saved(spark: SparkSession, home: str, path: str) -> None:
+    """List a model written to ``path`` under ``home``; called last, so that only complete models are ever found."""
+    entry = spark.createDataFrame([(path, datetime.now(timezone.utc).isoformat())], SAVED_MODELS)
+    entry.write.mode("append").parquet(f"{home}/saved")
+
+
+def latest_model(spark: SparkSession, data_dir: str, name: str = "risk_model") -> str | None:
+    """Folder of the model ``name`` last saved for ``data_dir``, by any application; None if there is none."""
     try:
-        saved = spark.read.schema(SAVED_MODELS).parquet(f"{state_dir(spark, data_dir, 'risk_model')}/saved")
+        saved = spark.read.schema(SAVED_MODELS).parquet(f"{state_dir(spark, data_dir, name)}/saved")
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

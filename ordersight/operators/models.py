@@ -272,13 +272,16 @@ def cv_summary_rows(folds: list[dict]) -> list[tuple]:
 def ranked_models(
     positioned: DataFrame, specs: dict[str, ModelSpec], k: int = 5, watch_validation: bool = False
 ) -> list[dict]:
-    """Fold means of each named model, highest mean AUC first, equal ones by name."""
-    board = []
-    for name, spec in specs.items():
+    """Fold means of each named model, highest mean AUC first, equal ones by name. The models are fitted side by side."""
+
+    def means(named: tuple[str, ModelSpec]) -> dict:
+        name, spec = named
         folds = time_series_cv(positioned, spec, k, watch_validation=watch_validation)
-        means = dict(zip(["auc", "f1", "f2", "precision", "recall"], cv_summary_rows(folds)[-1][3:]))
         rounds = sum(f["rounds"] for f in folds) / len(folds) if spec.kind == "boosted_trees" else None
-        board.append(dict(model=name, **means, rounds=rounds))
+        return dict(zip(["auc", "f1", "f2", "precision", "recall"], cv_summary_rows(folds)[-1][3:]), model=name, rounds=rounds)
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        board = list(pool.map(means, specs.items()))
     board.sort(key=lambda row: (-(row["auc"] if row["auc"] is not None else float("-inf")), row["model"]))
     return [dict(row, rank=i + 1) for i, row in enumerate(board)]
 

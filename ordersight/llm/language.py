@@ -155,9 +155,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the scores under which the labels are most likely."""
-    grid = np.exp(np.linspace(np.log(0.02), np.log(20), 121))
-    losses = [-np.log(_softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in grid]
+    """The divisor of the scores under which the smoothed labels are most likely.
+
+    Each label counts as seen once more under every language. Without this, texts
+    that are all told apart would ask for ever higher certainty.
+    """
+    n, classes = scores.shape
+    wanted = np.full(scores.shape, 1 / (n + classes))
+    wanted[np.arange(n), labels] += n / (n + classes)
+    grid = np.exp(np.linspace(np.log(0.001), np.log(20), 181))
+    losses = [-(wanted * np.log(_softmax(scores / t) + 1e-300)).sum(axis=1).mean() for t in grid]
     return float(grid[int(np.argmin(losses))])
 
 
@@ -233,7 +240,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", folds: int = 3,
     return docs.select(id_col, (~taught).alias("held_out"), guess.alias("guess")).select(id_col, "held_out", "guess.*")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5, folds: int = 3, held_out: int = 1) -> DataFrame:
+def keep_identified(docs: DataFrame, least_score: float = 0.4, folds: int = 3, held_out: int = 1) -> DataFrame:
     """The rows of ``docs`` whose text has a recognised language.
 
     Texts that are null, have no letter or fit no learned language with a

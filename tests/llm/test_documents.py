@@ -146,6 +146,18 @@ def test_packs_hold_the_histogram():
     assert held == counts
 
 
+def test_language_scores_say_how_much_a_text_tells(spark):
+    # Made-up sentences; every text of the sample is told apart.
+    english, spanish = "the house and the garden are near the river", "la casa y el huerto quedan cerca del pueblo"
+    rows = [(i, f"{english} {i % 7 * 'again '}" if i % 2 else f"{spanish} {i % 7 * 'luego '}", "en" if i % 2 else "es") for i in range(300)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 0.0011 < model.temperature < 19
+    texts = spark.createDataFrame([("long", english), ("letter", "q"), ("foreign", "Это другой язык")], "name string, text string")
+    guess = language.predicted_language(model, texts["text"], spark)
+    score = {r["name"]: r["g"]["score"] for r in texts.select("name", guess.alias("g")).collect()}
+    assert score["long"] > 0.9 > 0.75 > max(score["letter"], score["foreign"])
+
+
 def test_languages_are_told_apart(spark):
     draw = np.random.default_rng(2)
     speak = {"aa": "ka lo mi sa ne tu".split(), "bb": "grun schto welk pfad".split()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -93,6 +94,18 @@ def test_rolling_rate_window_three_days(spark):
         assert math.isclose(g, want)
 
 
+def test_rolling_sums_do_not_add_up_each_window_again(spark):
+    """Every frame starts with a seller's first day, so that Spark keeps a running sum."""
+    days = spark.sql(
+        "SELECT 's' AS seller_id, day AS review_day, 1L AS bad_reviews, 2L AS total_reviews"
+        " FROM VALUES (DATE'2018-01-01'), (DATE'2018-01-02'), (DATE'2018-01-09') AS t(day)"
+    )
+    rolled = history.seller_rolling_reviews(days, 3)
+    assert [(r["bad_w"], r["total_w"]) for r in rolled.orderBy("review_day").collect()] == [(1, 2), (2, 4), (1, 2)]
+    frames = re.findall(r"RangeFrame, ([^,]+),", rolled._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
 def test_point_in_time_rate(spark):
     reviews, items = _review_history(spark)
     rows = spark.createDataFrame(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.features import bad_review, calendar_columns, delay_bucket, haversine_km
 from ordersight.operators import decisions, history, metrics, prepare, quantiles, relational, splits
-from ordersight.operators.ranking import with_position
+from ordersight.operators.ranking import with_position, with_total_before
 
 
 def ts(s: str) -> dt.datetime:
@@ -212,6 +212,27 @@ def test_quantiles_match_numpy(spark, n):
     assert quantiles.kth_smallest(df, "a", n) is None
 
 
+def test_quantiles_rank_only_values_near_them(spark, monkeypatch):
+    ranked = []
+
+    def watched(df, *rest):
+        ranked.append(df.count())
+        return with_total_before(df, *rest)
+
+    monkeypatch.setattr(quantiles, "with_total_before", watched)
+    df = spark.range(20_001).select(F.col("id").cast("double").alias("a"), (-F.col("id")).alias("b"))
+    got = quantiles.exact_percentiles(df, ["a", "b"], [0.25, 0.5])
+    assert got == {("a", 0.25): 5_000.0, ("a", 0.5): 10_000.0, ("b", 0.25): -15_000.0, ("b", 0.5): -10_000.0}
+    assert sum(ranked) < 1_000
+
+
+def test_quantiles_beyond_the_sketch_are_found(spark):
+    """Where the two ends miss a percentile, it isn't reported from between them."""
+    df = spark.range(101).select(F.col("id").cast("double").alias("a"))
+    found = quantiles._percentiles_between(df, [F.col("a")], [101], [0.5, 0.9], {(0, 0): (60.0, 70.0), (0, 1): (85.0, 95.0)})
+    assert found == {(0, 1): 90.0}
+
+
 def test_grouped_quantiles_match_numpy(spark):
     """One group, whose key is null, holds most rows, and half of those share one value."""
     rng = np.random.default_rng(11)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordersight.operators import prepare
@@ -43,3 +45,14 @@ def test_learned_fills_replace_only_nulls_of_test_rows(spark, small_dir):
     after = filled.select(F.count("*"), *[F.count_if(F.col(c) == v) for c, v in fill.items()]).first()
     assert before == after
     assert filled.dropna(subset=list(fill)).count() == before[0] > 0
+
+
+def test_correlations_share_one_aggregate(spark):
+    """Pairs use the rows that have both values; a constant column or a single common row has none."""
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 4.0, 5.0, None), (3.0, None, 5.0, 1.0), (4.0, 1.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = prepare.correlations(df, ["a", "b", "c", "d"])
+    assert got.pop(("a", "b")) == pytest.approx(float(np.corrcoef([1, 2, 4], [2, 4, 1])[0, 1]))
+    assert got == {pair: None for pair in [("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")]}
+    plan = prepare.pair_correlations(df, ["a", "b", "c", "d"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("covar_samp(") == 1

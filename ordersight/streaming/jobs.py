@@ -30,15 +30,19 @@ from ordersight.sources.schemas import ORDER_REVIEWS, SCORE_REQUESTS
 from ordersight.sources.tables import load_tables, parse_review_dates, table_path
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema, bytes_per_batch: int = 4 << 30) -> DataFrame:
     """Open a table as a stream of appended files.
 
+    Batches are bounded by their size, not their number of files: each batch
+    also reads the tables that the stream is joined to, so many small ones
+    would read those over and over.
+
     A table stored as a folder of part files is watched as that folder; a
     table stored as a single file is watched through its parent folder with a
     file-name filter.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -50,6 +50,17 @@ def test_review_counts_survive_restarts(spark, small_dir):
     assert_same_rows(got.select("seller_id", "review_day", "bad_reviews", "total_reviews"), want.toPandas())
 
 
+def test_many_small_files_are_one_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    os.makedirs(os.path.join(work, "order_reviews.parquet"))
+    _split_table(os.path.join(small_dir, "order_reviews.parquet"), os.path.join(work, "order_reviews.parquet"), 5)
+    items = spark.read.parquet(os.path.join(small_dir, "order_items.parquet"))
+    stream = jobs.read_table_stream(spark, work, "order_reviews", ORDER_REVIEWS)
+    query = jobs.start_review_counts(stream, items, os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    assert sum(batch["numInputRows"] > 0 for batch in query.recentProgress) == 1
+
+
 def test_upload_scoring_survives_restarts(spark, small_dir, trained):
     run = trained
     work = tempfile.mkdtemp(prefix="stream-uploads-")

@@ -54,6 +54,18 @@ def test_one_document_of_each_group_stays(docs, empty):
     assert simhash.keep_one_of_each_group(empty).count() == 0
 
 
+def test_texts_stay_in_place_when_few_are_dropped(spark, docs):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).localCheckpoint()
+        plan = simhash.keep_one_of_each_group(whole)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
 def test_masks_hide_any_three_bits():
     masks = simhash.covering_masks(0, 3)
     for bits in np.random.default_rng(1).integers(0, 64, (500, 3)):

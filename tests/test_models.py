@@ -52,6 +52,24 @@ def test_each_point_is_nearest_its_centroid(spark):
         assert int(np.argmin(d)) == r["cluster"]
 
 
+def test_elbow_fits_share_their_passes(spark):
+    rng = np.random.default_rng(3)
+    blobs = np.vstack([rng.normal(centre, 0.1, (40, 2)) for centre in ((0, 0), (9, 0), (0, 9))])
+    rows = spark.createDataFrame(blobs.tolist(), "a double, b double")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    costs = dict(segments.elbow(models.assemble(rows, ["a", "b"]).select("features"), range(2, 6), starts=5))
+    assert len(set(tracker.getJobIdsForGroup(None)) - earlier) < 100
+    parts = blobs.reshape(3, 40, 2)
+    assert abs(costs[3] - ((parts - parts.mean(axis=1, keepdims=True)) ** 2).sum()) < 1e-6
+    assert costs[2] > costs[3] > costs[4] > costs[5]
+
+
+def test_elbow_of_fewer_different_points_than_centres(spark):
+    rows = spark.createDataFrame([(0.0, 1.0), (2.0, 1.0)] * 5, "a double, b double")
+    assert segments.elbow(models.assemble(rows, ["a", "b"]).select("features"), range(2, 5), starts=3) == [(2, 0), (3, 0), (4, 0)]
+
+
 def test_folds_train_only_on_earlier_rows(spark):
     vec = _planted(spark, 120)
     positioned = with_position(vec, ["t"])

@@ -106,6 +106,17 @@ def test_rolling_sums_do_not_add_up_each_window_again(spark):
     assert frames and set(frames) == {"unboundedpreceding$()"}
 
 
+def test_empty_days_are_filled_without_a_join(spark):
+    counts = spark.sql(
+        "SELECT * FROM VALUES ('a', DATE'2018-01-01', 1L, 2L), ('a', DATE'2018-01-04', 0L, 1L), ('b', DATE'2018-01-02', 1L, 1L),"
+        " (NULL, DATE'2018-01-01', 1L, 1L), (NULL, DATE'2018-01-02', 1L, 1L) AS t(seller_id, review_day, bad_reviews, total_reviews)"
+    )
+    filled = history.zero_fill_days(counts)
+    assert "Join" not in filled._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r[0] or "", r[1].day, r[2], r[3]) for r in filled.collect())
+    assert got == [("", 1, 0, 0), ("", 2, 0, 0), ("a", 1, 1, 2), ("a", 2, 0, 0), ("a", 3, 0, 0), ("a", 4, 0, 1), ("b", 2, 1, 1)]
+
+
 def test_point_in_time_rate(spark):
     reviews, items = _review_history(spark)
     rows = spark.createDataFrame(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.features import bad_review, calendar_columns, delay_bucket, haversine_km
 from ordersight.operators import decisions, history, metrics, prepare, quantiles, relational, splits
 from ordersight.operators.ranking import with_position, with_total_before
+from ordersight.plans import features
 
 
 def ts(s: str) -> dt.datetime:
@@ -117,6 +118,20 @@ def test_empty_days_are_filled_without_a_join(spark):
     assert got == [("", 1, 0, 0), ("", 2, 0, 0), ("a", 1, 1, 2), ("a", 2, 0, 0), ("a", 3, 0, 0), ("a", 4, 0, 1), ("b", 2, 1, 1)]
 
 
+def test_features_carry_no_facts_that_they_do_not_read(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def first_step(rows, *_):
+        raise Seen(rows.columns)
+
+    monkeypatch.setattr(features, "order_features", first_step)
+    facts = spark.createDataFrame([], "order_id string, review_comment_message string, customer_city string, target int")
+    with pytest.raises(Seen) as seen:
+        features.features_of(facts, None, None)
+    assert seen.value.args[0] == ["order_id", "target"]
+
+
 def test_point_in_time_rate(spark):
     reviews, items = _review_history(spark)
     rows = spark.createDataFrame(

@@ -52,6 +52,19 @@ def test_each_point_is_nearest_its_centroid(spark):
         assert int(np.argmin(d)) == r["cluster"]
 
 
+def test_segment_fits_share_their_passes(spark):
+    rng = np.random.default_rng(3)
+    blobs = np.vstack([rng.normal(centre, 0.1, (40, 2)) for centre in ((0, 0), (9, 0), (0, 9))])
+    vec = models.assemble(spark.createDataFrame(blobs.tolist(), "a double, b double"), ["a", "b"])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    km = segments.fit_kmeans(vec, 3, starts=10)
+    assert len(set(tracker.getJobIdsForGroup(None)) - earlier) < 60
+    means = blobs.reshape(3, 40, 2).mean(axis=1)
+    assert np.allclose(sorted(map(tuple, km.clusterCenters())), sorted(map(tuple, means)), atol=1e-9)
+    assert abs(segments.cost_of(km, vec) - ((blobs - np.repeat(means, 40, axis=0)) ** 2).sum()) < 1e-6
+
+
 def test_elbow_fits_share_their_passes(spark):
     rng = np.random.default_rng(3)
     blobs = np.vstack([rng.normal(centre, 0.1, (40, 2)) for centre in ((0, 0), (9, 0), (0, 9))])

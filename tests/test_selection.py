@@ -50,6 +50,19 @@ def test_boosting_keeps_the_round_with_the_lowest_watched_loss(spark):
     assert models.rounds_watching(early, late, spec) == losses.index(min(losses)) + 1
 
 
+def test_boosting_is_not_fitted_again_for_its_best_round(spark, monkeypatch):
+    rows = with_position(_planted(spark, 200), ["t"]).persist()
+    early, late = rows.where("position < 150"), rows.where("position >= 150")
+    spec = replace(SMALL["boosted_trees"], patience=8)
+    fits, fit = [], models.fit_classifier
+    monkeypatch.setattr(models, "fit_classifier", lambda train, *given: fits.append(given) or fit(train, *given))
+    model = models.fit_watching(early, late, spec)
+    assert len(fits) == 1
+    again = fit(early, replace(spec, max_iter=model.getNumTrees))
+    scores = [[row["score"] for row in models.positive_probability(m, late).orderBy("position").collect()] for m in (model, again)]
+    assert scores[0] == scores[1]
+
+
 def test_ranking_follows_mean_auc(spark):
     board = models.ranked_models(with_position(_planted(spark, 160), ["t"]).persist(), SMALL, 2, watch_validation=True)
     assert [row["rank"] for row in board] == [1, 2, 3]

@@ -15,6 +15,8 @@ from ordersight.llm.tables import stored
 
 #: Texts that pass between Spark and Python at once. Spark's own 10,000 take much memory on both sides.
 TEXTS_AT_ONCE = 1024
+#: Words that a worker remembers while packing. Executors still hold memory of the stages before.
+PACKING_WORDS = 150_000
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -58,7 +60,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2,048."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, path, length=2048, end_id=1)
+    return packing.pack_documents(docs, path, length=2048, end_id=1, remembered_words=PACKING_WORDS)
 
 
 def _counted(docs: DataFrame) -> DataFrame:

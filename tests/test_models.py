@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from ordersight.operators import metrics, models, segments
@@ -53,16 +54,18 @@ def test_each_point_is_nearest_its_centroid(spark):
 
 
 def test_segment_fits_share_their_passes(spark):
-    rng = np.random.default_rng(3)
-    blobs = np.vstack([rng.normal(centre, 0.1, (40, 2)) for centre in ((0, 0), (9, 0), (0, 9))])
-    vec = models.assemble(spark.createDataFrame(blobs.tolist(), "a double, b double"), ["a", "b"])
+    rows = np.random.default_rng(3).uniform(size=(400, 2))
+    vec = models.assemble(spark.createDataFrame(rows.tolist(), "a double, b double"), ["a", "b"]).select("features").persist()
     tracker = spark.sparkContext.statusTracker()
     earlier = set(tracker.getJobIdsForGroup(None))
-    km = segments.fit_kmeans(vec, 3, starts=10)
-    assert len(set(tracker.getJobIdsForGroup(None)) - earlier) < 60
-    means = blobs.reshape(3, 40, 2).mean(axis=1)
-    assert np.allclose(sorted(map(tuple, km.clusterCenters())), sorted(map(tuple, means)), atol=1e-9)
-    assert abs(segments.cost_of(km, vec) - ((blobs - np.repeat(means, 40, axis=0)) ** 2).sum()) < 1e-6
+    km = segments.fit_kmeans(vec, 4, starts=5)
+    jobs = len(set(tracker.getJobIdsForGroup(None)) - earlier)
+    alone = [KMeans(k=4, seed=models.SEED + i, maxIter=300, tol=1e-4).fit(vec) for i in range(5)]
+    assert jobs < len(set(tracker.getJobIdsForGroup(None)) - earlier) - jobs
+    best = min(alone, key=lambda model: model.summary.trainingCost)
+    centres, expected = [sorted(map(tuple, model.clusterCenters())) for model in (km, best)]
+    assert np.allclose(centres, expected, atol=1e-9)
+    assert abs(segments.cost_of(km, vec) - best.summary.trainingCost) < 1e-3
 
 
 def test_elbow_fits_share_their_passes(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
@@ -29,6 +30,17 @@ def test_classifiers_beat_chance(spark):
         assert auc > 0.7
 
 
+@pytest.mark.parametrize("spec", [models.LOGISTIC, models.ModelSpec("random_forest", num_trees=2, max_depth=2)])
+def test_a_fit_holds_no_second_copy_of_cached_rows(spec, spark, monkeypatch):
+    rows = _planted(spark, 80).persist()
+    rows.count()
+    cached, make, seen = spark.sparkContext._jsc.getPersistentRDDs, models.make_estimator, []
+    before = len(cached())
+    monkeypatch.setattr(models, "make_estimator", lambda *given: seen.append(len(cached())) or make(*given))
+    models.fit_classifier(rows, spec)
+    assert seen == [before]
+
+
 def test_isotonic_calibration_is_monotone_and_bounded(spark):
     vec = _planted(spark)
     model = models.fit_classifier(vec, models.LOGISTIC)
